@@ -1,0 +1,31 @@
+"""Summing a fixed-size array over all rows, for statistics that are best computed with matrix products."""
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from gridcast.operators.sizing import reads_little
+
+
+def sum_over_batches(
+    rows: DataFrame, summarize: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Add up `summarize` over the rows, which it receives in Arrow batches as a matrix of doubles.
+
+    Each task emits one array. Unless the input is small, their cells are added by a shuffle, so what is
+    collected has the size of `shape` however many tasks there are.
+    """
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            total += summarize(np.array([column.to_numpy() for column in batch.columns], dtype=float).T)
+        cells = np.flatnonzero(total)
+        yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
+
+    sums = rows.mapInArrow(per_task, "cell long, value double")
+    cells, values = (sums if reads_little(rows) else sums.groupBy("cell").sum("value")).toArrow().columns
+    return np.bincount(cells.to_numpy(), values.to_numpy(), math.prod(shape)).reshape(shape)
