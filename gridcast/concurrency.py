@@ -9,15 +9,13 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-MAX_CONCURRENT_ACTIONS = 16
 
-
-def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run the actions at the same time and return their results in order.
+def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 16) -> list[T]:
+    """Run the actions, up to `at_once` at a time, and return their results in order.
 
     Each action inherits the caller's job group and tags, so cancelling the caller cancels them too.
     If one fails, its error is raised once the others have stopped.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in pending]

@@ -29,7 +29,10 @@ def round_half_even(value: Column, places: int = 4) -> Column:
 
 def fixed_decimals(value: Column, places: int) -> Column:
     """Text with exactly `places` decimals, nearest to the stored value; exact ties go to the even digit."""
-    return F.call_function("format_number", value, F.lit("0." + "0" * places))
+    # The JVM's formatter takes half of the last place for an exact tie, which as a double it is not.
+    half = float(f"5e-{places + 1}")
+    exact = F.when(F.abs(value) == half, F.signum(value) * round(half, places)).otherwise(value)
+    return F.call_function("format_number", exact, F.lit("0." + "0" * places))
 
 
 def with_thousands_separators(count: Column) -> Column:

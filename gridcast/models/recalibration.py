@@ -6,14 +6,15 @@ spread over the cluster, and each Newton step is a scan of their rows. Both ways
 
 import math
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.functions.metrics import limited_log_odds
+from gridcast.functions.metrics import limited_log_odds, sigmoid
 from gridcast.models.newton import minimize, row_terms
 from gridcast.operators.array_sums import sum_over_batches
 from gridcast.operators.joins import lookup
@@ -68,6 +69,11 @@ def fit_recalibration(
     return fits.unionByName(literal_frame(spark, rows, f"{key_column}, {_FIT_COLUMNS}"))
 
 
+def recalibrated(score: str) -> Column:
+    """The corrected probability of a row that holds its group's `slope` and `intercept`."""
+    return sigmoid(F.col("slope") * limited_log_odds(F.col(score), SCORE_MARGIN) + F.col("intercept"))
+
+
 def _fit_bucket(points: pa.Table) -> pa.Table:
     """Solve all the groups of one bucket together."""
     keys = points[0].combine_chunks().dictionary_encode()
@@ -88,7 +94,7 @@ def _sums(groups: np.ndarray, x: np.ndarray, labels: np.ndarray, coefficients: n
     return np.column_stack([np.bincount(groups, term, len(coefficients)) for term in terms])
 
 
-def _solve(sums_at, sizes: np.ndarray) -> dict[str, np.ndarray]:
+def _solve(sums_at: Callable[[np.ndarray], np.ndarray], sizes: np.ndarray) -> dict[str, np.ndarray]:
     slope_only = np.tile([1.0, 0.0], (len(sizes), 1))
     solution = minimize(sums_at, penalties=slope_only)
     slope, intercept = solution.coefficients.T

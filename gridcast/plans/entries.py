@@ -62,6 +62,11 @@ def started_from_grid() -> Column:
     return F.expr("grid > 0")
 
 
+def has_known_age() -> Column:
+    """Naming the age's inputs as well lets Spark filter races and drivers before it joins them."""
+    return F.expr("race_year IS NOT NULL AND birth_date IS NOT NULL AND driver_age IS NOT NULL")
+
+
 def has_all_features() -> Column:
     """Whether a clean entry has the three features for which no marker stands in."""
     return F.expr("constructor_id IS NOT NULL AND circuit_id IS NOT NULL AND race_round IS NOT NULL")
@@ -76,9 +81,7 @@ def dated_entries(tables: RacingTables) -> DataFrame:
 
 def clean_entries(tables: RacingTables) -> DataFrame:
     """The entries that started from the grid and whose driver's age is known."""
-    # Naming the age's inputs as well lets Spark filter races and drivers before it joins them.
-    has_age = F.expr("race_year IS NOT NULL AND birth_date IS NOT NULL AND driver_age IS NOT NULL")
-    return dated_entries(tables).where(started_from_grid() & has_age)
+    return dated_entries(tables).where(started_from_grid() & has_known_age())
 
 
 def best_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:

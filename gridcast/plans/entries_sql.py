@@ -8,7 +8,7 @@ GROUP BY ALL
 """
 
 BIRTH_DATES = """
-SELECT driver_id, dob,
+SELECT driver_id,
        CASE WHEN regexp_full_match(dob, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
             THEN try_cast(dob AS DATE) END AS birth_date
 FROM drivers

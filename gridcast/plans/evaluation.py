@@ -1,10 +1,16 @@
 """How good each run's stored scores are. Only usable rows count, and all runs are judged in one job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.models.recalibration import fit_recalibration
+from gridcast.functions.metrics import METRICS
+from gridcast.functions.numbers import round_half_even
+from gridcast.models.recalibration import fit_recalibration, recalibrated
+from gridcast.models.recipes import FOREST, LOGISTIC
 from gridcast.operators import classification, curves
+from gridcast.operators.comparison import best_of, side_by_side
 from gridcast.operators.joins import lookup
 from gridcast.operators.profiling import approximate_percentiles
 from gridcast.plans.scores import LABEL, RUN, SCORE, read_usable
@@ -24,6 +30,13 @@ def winner_confusion(scored: DataFrame) -> DataFrame:
     return cells.withColumnsRenamed({"actual": LABEL, "predicted": "predicted_winner"})
 
 
+def comparison_table(values: DataFrame, models: Sequence[str]) -> DataFrame:
+    """The five metrics in order, with a rounded column per model and the `better_model` before rounding."""
+    rounded = [round_half_even(F.col(name)).alias(name) for name in models]
+    comparison = side_by_side(values, [], models, METRICS).orderBy("metric_order")
+    return comparison.select("metric", *rounded, best_of(models).alias("better_model"))
+
+
 def confusion_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each run's rows by actual and predicted class: the data behind a confusion heatmap."""
     return winner_confusion(read_usable(spark, data_dir))
@@ -58,6 +71,11 @@ def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.roc_curve(read_usable(spark, data_dir), RUN, LABEL, SCORE)
 
 
+def full_roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each run's ROC point for every distinct score, to look up the rates at any cut-off."""
+    return curves.roc_curve(read_usable(spark, data_dir), RUN, LABEL, SCORE, thin=False)
+
+
 def compact_roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each run's ROC curve to about 200 exact points that follow it to within 0.01, for plotting."""
     return curves.compact_roc_curve(read_usable(spark, data_dir), RUN, LABEL, SCORE)
@@ -84,11 +102,27 @@ def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_recalibration(read_usable(spark, data_dir), "run_id", LABEL, SCORE)
 
 
+def recalibrated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add each usable score's corrected probability; null where its run lacks a class to learn from."""
+    corrections = recalibrate_scores(spark, data_dir).select(*RUN, "slope", "intercept")
+    scored = lookup(read_usable(spark, data_dir), corrections, RUN)
+    return scored.withColumn("calibrated_proba", recalibrated(SCORE)).drop("slope", "intercept")
+
+
 def probability_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each run's probabilities by log loss and Brier score, against always predicting the win rate."""
     return classification.scoring_rules(read_usable(spark, data_dir), RUN, LABEL, SCORE)
 
 
+def compare_stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the two models side by side on all their stored scores, instead of on what their runs reported."""
+    models = [LOGISTIC, FOREST]
+    scored = read_usable(spark, data_dir).where(F.col("model_name").isin(models))
+    metrics = classification.all_metrics(scored, ["model_name"], LABEL, SCORE)
+    values = metrics.unpivot("model_name", list(METRICS), "metric_key", "metric_value")
+    return comparison_table(values, models)
+
+
 def metrics_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each run's five metrics down by season. Rows of unknown season form a group with a null year."""
     seasons = read_table(spark, data_dir, "races").select("race_id", "race_year")

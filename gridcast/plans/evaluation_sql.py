@@ -30,17 +30,14 @@ def with_midranks(scores: str, keys: str) -> str:
     """
 
 
-def score_steps(key: str) -> str:
-    """SQL for the counts of both classes at and above each distinct usable score of a key."""
-    return f"""
-    SELECT {key}, predicted_proba AS threshold, sum(actual_winner) AS p, sum(1 - actual_winner) AS n,
-           sum(p) OVER falling AS tp, sum(n) OVER falling AS fp,
-           sum(p) OVER whole AS winners, sum(n) OVER whole AS non_winners
-    FROM ({USABLE_SCORES})
-    GROUP BY {key}, predicted_proba
-    WINDOW whole AS (PARTITION BY {key}), falling AS (PARTITION BY {key} ORDER BY predicted_proba DESC)
-    """
-
+_SCORE_STEPS = f"""
+SELECT run_id, predicted_proba AS threshold, sum(actual_winner) AS p, sum(1 - actual_winner) AS n,
+       sum(p) OVER falling AS tp, sum(n) OVER falling AS fp,
+       sum(p) OVER whole AS winners, sum(n) OVER whole AS non_winners
+FROM ({USABLE_SCORES})
+GROUP BY run_id, predicted_proba
+WINDOW whole AS (PARTITION BY run_id), falling AS (PARTITION BY run_id ORDER BY predicted_proba DESC)
+"""
 
 CONFUSION_CELLS = f"""
 WITH cells AS (
@@ -66,31 +63,38 @@ FROM ({with_midranks(USABLE_SCORES, "run_id")})
 GROUP BY run_id
 """
 
-ROC_POINTS = f"""
-WITH kept AS (
-    SELECT * FROM ({score_steps("run_id")})
-    WHERE winners > 0 AND non_winners > 0
-    WINDOW falling AS (PARTITION BY run_id ORDER BY threshold DESC)
-    QUALIFY row_number() OVER falling = 1 OR lead([p, n]) OVER falling IS DISTINCT FROM [p, n]
-)
-SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY threshold DESC) AS point_no, threshold,
-       fp / non_winners AS fpr, tp / winners AS tpr
-FROM kept
-UNION ALL
-SELECT DISTINCT run_id, 0, NULL, 0, 0 FROM kept
-"""
+
+def _roc_points(keep: str) -> str:
+    return f"""
+    WITH kept AS (
+        SELECT * FROM ({_SCORE_STEPS})
+        WHERE winners > 0 AND non_winners > 0
+        WINDOW falling AS (PARTITION BY run_id ORDER BY threshold DESC)
+        QUALIFY row_number() OVER falling = 1 OR {keep}
+    )
+    SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY threshold DESC) AS point_no, threshold,
+           fp / non_winners AS fpr, tp / winners AS tpr
+    FROM kept
+    UNION ALL
+    SELECT DISTINCT run_id, 0, NULL, 0, 0 FROM kept
+    """
+
+
+ROC_POINTS = _roc_points("lead([p, n]) OVER falling IS DISTINCT FROM [p, n]")
+
+FULL_ROC_POINTS = _roc_points("true")
 
 PRECISION_RECALL_POINTS = f"""
 SELECT run_id, threshold, tp / (tp + fp) AS precision, tp / winners AS recall,
        sum(p * tp / (tp + fp)) OVER (PARTITION BY run_id) / winners AS average_precision
-FROM ({score_steps("run_id")})
+FROM ({_SCORE_STEPS})
 WHERE winners > 0
 """
 
 BEST_THRESHOLD = f"""
 SELECT run_id, threshold, tp / (tp + fp) AS precision, tp / winners AS recall,
        2 * tp / (tp + fp + winners) AS f1, default_f1
-FROM ({score_steps("run_id")})
+FROM ({_SCORE_STEPS})
 JOIN (SELECT run_id, f1 AS default_f1 FROM ({CLASSIFICATION_METRICS})) USING (run_id)
 WHERE winners > 0
 QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, threshold DESC) = 1
@@ -125,3 +129,21 @@ FROM ({with_midranks(USABLE_SCORES, "run_id, constructor_id")}) LEFT JOIN constr
 WHERE constructor_id IS NOT NULL
 GROUP BY run_id, constructor_id, constructor_name
 """
+
+STORED_SCORE_COMPARISON = f"""
+WITH metrics AS (
+    SELECT model_name, unnest(range(5)) AS place,
+           unnest(['accuracy', 'precision', 'recall', 'f1', 'roc_auc']) AS metric,
+           unnest([accuracy, precision, recall, f1, roc_auc]) AS value
+    FROM (SELECT model_name, {THRESHOLD_METRICS}, {RANK_AUC}
+          FROM ({with_midranks(USABLE_SCORES, "model_name")})
+          GROUP BY model_name)
+)
+SELECT metric, round_even(a.value * 1e4, 0) / 1e4 AS LogisticRegression,
+       round_even(b.value * 1e4, 0) / 1e4 AS RandomForest,
+       CASE WHEN b.value >= a.value THEN b.model_name WHEN b.value < a.value THEN a.model_name
+       END AS better_model
+FROM metrics a JOIN metrics b USING (place, metric)
+WHERE a.model_name = 'LogisticRegression' AND b.model_name = 'RandomForest'
+ORDER BY place
+"""

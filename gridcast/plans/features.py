@@ -50,6 +50,11 @@ def with_nationality_codes(entries: DataFrame, codes: DataFrame) -> DataFrame:
     return entries
 
 
+def with_qualifying_marker(entries: DataFrame) -> DataFrame:
+    """Let `NO_QUALIFYING` stand in for a missing `qual_position`."""
+    return entries.fillna({"qual_position": NO_QUALIFYING})
+
+
 def saved_codes(spark: SparkSession, path: str, entries: DataFrame) -> DataFrame:
     """The dictionaries stored at the path. If there are none yet, they are fitted on the entries first."""
     table = UpsertTable(spark, path, CODES_SCHEMA, ["kind", "code"])
@@ -65,7 +70,7 @@ def build_features(tables: RacingTables, codes: DataFrame | None = None) -> Data
     """
     entries = entries_with_nationalities(tables)
     encoded = with_nationality_codes(entries, fit_nationality_codes(entries) if codes is None else codes)
-    qualified = with_qualifying(encoded, tables.qualifying).fillna({"qual_position": NO_QUALIFYING})
+    qualified = with_qualifying_marker(with_qualifying(encoded, tables.qualifying))
     return qualified.select("result_id", *ENTRY, *FEATURES, "winner")
 
 

@@ -1,5 +1,7 @@
 """The reports on sources and features restated in DuckDB's SQL."""
 
+from itertools import combinations
+
 from gridcast.plans.entries_sql import BIRTH_DATES, CLEAN_ENTRIES, FEATURE_TABLE, MERGED_ENTRIES, MODEL_ROWS
 from gridcast.plans.evaluation_sql import RANK_AUC, THRESHOLD_METRICS, with_midranks
 from gridcast.plans.features import FEATURES
@@ -62,36 +64,33 @@ FROM ({with_midranks(_POLE_RULE, "race_year")})
 GROUP BY race_year
 """
 
-
-def _one_row_per_value(rows: str, columns: list[str]) -> str:
-    return f"""
-    SELECT result_id, race_year, winner, unnest(range({len(columns)})) AS place,
-           unnest({columns}) AS feature, unnest([{", ".join(columns)}]) AS feature_value
-    FROM ({rows})
-    """
-
+_FEATURE_VALUES = f"""
+SELECT race_year, winner, unnest({list(FEATURES)}) AS feature,
+       unnest([{", ".join(FEATURES)}]) AS feature_value
+FROM ({FEATURE_TABLE})
+"""
 
 WIN_RATE_BY_FEATURE = f"""
-WITH cells AS ({_one_row_per_value(FEATURE_TABLE, list(FEATURES))})
+WITH cells AS ({_FEATURE_VALUES})
 SELECT feature, feature_value, count(*) AS entries, sum(winner)::BIGINT AS winners, avg(winner) AS win_rate,
        avg(winner) / (SELECT nullif(avg(winner), 0) FROM cells) AS lift
 FROM cells
 GROUP BY feature, feature_value
 """
 
-FEATURE_CORRELATIONS = f"""
-WITH cells AS ({_one_row_per_value(MODEL_ROWS, [*FEATURES, "winner"])})
-SELECT a.feature AS column_a, b.feature AS column_b,
-       CASE WHEN min(a.feature_value) < max(a.feature_value) AND min(b.feature_value) < max(b.feature_value)
-            THEN corr(a.feature_value, b.feature_value) END AS correlation
-FROM cells a JOIN cells b ON a.result_id = b.result_id AND a.place < b.place
-GROUP BY ALL
-"""
+FEATURE_CORRELATIONS = f"WITH model AS MATERIALIZED ({MODEL_ROWS})" + "UNION ALL".join(
+    f"""
+    SELECT '{a}' AS column_a, '{b}' AS column_b,
+           if(min({a}) < max({a}) AND min({b}) < max({b}), corr({a}, {b}), NULL) AS correlation
+    FROM model
+    """
+    for a, b in combinations([*FEATURES, "winner"], 2)
+)
 
 FEATURE_DRIFT_BY_SEASON = f"""
 WITH counts AS (
     SELECT race_year, feature, feature_value, count(*) AS n
-    FROM ({_one_row_per_value(FEATURE_TABLE, list(FEATURES))})
+    FROM ({_FEATURE_VALUES})
     WHERE feature <> 'race_year'
     GROUP BY ALL
 ),

@@ -18,8 +18,8 @@ GROUP BY model_name, predicted_winner
 ORDER BY model_name, predicted_winner
 """
 
-TABLE_ROW_COUNTS = f"""
-SELECT table_name, count(run_id) AS row_count
+PREDICTION_TABLE_SHAPES = f"""
+SELECT table_name, count(run_id) AS row_count, 8 AS column_count
 FROM (VALUES ('LogisticRegression', 'predictions_logreg'), ('RandomForest', 'predictions_rf'))
      names(model_name, table_name)
 LEFT JOIN ({PUBLISHED_PREDICTIONS}) USING (model_name)
@@ -28,8 +28,8 @@ GROUP BY table_name
 
 PREDICTION_TABLE_LIFECYCLE = f"""
 SELECT unnest([1, 2, 3, 4]) AS step_no, table_name, unnest([0, row_count, 2 * row_count, 0]) AS row_count,
-       8 AS column_count
-FROM ({TABLE_ROW_COUNTS})
+       column_count
+FROM ({PREDICTION_TABLE_SHAPES})
 """
 
 LATEST_PREDICTIONS = f"""

@@ -13,7 +13,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for shared work. Only local mode falls back to a temporary one."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
@@ -38,9 +39,9 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @functools.cache
-def _application_folder(spark: SparkSession, shared_folder: str) -> str:
+def _application_folder(spark: SparkSession, parent: str) -> str:
     """Make this application's own subfolder, the only thing that the library ever removes."""
-    folder = f"{shared_folder}/gridcast-{uuid4().hex}"
+    folder = f"{parent}/gridcast-{uuid4().hex}"
     file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridcast.operators.joins import lookup
 from gridcast.plans.entries import ENTRY, best_positions, started_from_grid
-from gridcast.plans.features import NO_QUALIFYING
+from gridcast.plans.features import with_qualifying_marker
 from gridcast.plans.scores import SCORE
 from gridcast.plans.training import score_entries, train_before_newest_season
 from gridcast.scratch import scratch_dir
@@ -50,7 +50,7 @@ class QualifiedEntries:
 
     def read(self) -> DataFrame:
         """The entries; those still without a position show the usual marker."""
-        return self._entries.read().fillna({"qual_position": NO_QUALIFYING})
+        return with_qualifying_marker(self._entries.read())
 
 
 def start_entry_qualifying(

@@ -26,9 +26,9 @@ def start_publishing(
     resets the stream's progress with it.
     """
     predictions = conform(with_prediction(scores.where(is_usable())), PREDICTION_SCHEMA)
+    tables.ensure()
     schema, queries = tables.schema, []
     for model, table in tables.names.items():
-        schema.ensure(table, PREDICTION_SCHEMA)
         rows = predictions.where(F.col("model_name") == model)
         writer = resumable(rows, f"{schema.folder_of(table)}/_checkpoint", interval)
         queries.append(writer.format(schema.table_format).toTable(schema.qualified(table)))

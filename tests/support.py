@@ -1,14 +1,16 @@
 """Helpers for comparing results, and slow but plain versions of the statistics."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from gridcast.sources.tables import SCHEMAS
 
@@ -81,11 +83,32 @@ def to_pandas(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
-def assert_matches_sql(actual: DataFrame, folder: str, sql: str, ordered: bool = False) -> None:
-    """The frame has the names, types and rows that the SQL gives."""
-    result = run_sql(folder, sql)
-    assert actual.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind, *_ in result.description]
-    assert_same_rows(actual.collect(), result.fetchall(), ordered)
+class Outcome(NamedTuple):
+    """A computed frame."""
+
+    dtypes: list[tuple[str, str]]
+    rows: list[Row]
+    plan: str
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> "Outcome":
+        return cls(frame.dtypes, frame.collect(), frame._jdf.queryExecution().executedPlan().toString())
+
+    def to_pandas(self) -> pd.DataFrame:
+        return pd.DataFrame(self.rows, columns=[name for name, _ in self.dtypes])
+
+
+def run_jobs(spark: SparkSession, jobs: Iterable[Callable], folder: str) -> dict[Callable, Future[Outcome]]:
+    """Run jobs side by side, since on small tables each of them mostly waits for Spark."""
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(lambda job: Outcome.of(job(spark, folder)), job) for job in jobs}
+
+
+def assert_matches_sql(actual: DataFrame | Outcome, folder: str, sql: str, ordered: bool = False) -> None:
+    """The result has the names, types and rows that the SQL gives."""
+    outcome, expected = actual if isinstance(actual, Outcome) else Outcome.of(actual), run_sql(folder, sql)
+    assert outcome.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind, *_ in expected.description]
+    assert_same_rows(outcome.rows, expected.fetchall(), ordered)
 
 
 def assert_same_rows(actual, expected, ordered: bool = False) -> None:
