@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.metrics import limited_log_odds, sigmoid
 from gridcast.models.newton import minimize, row_terms
-from gridcast.operators.array_sums import sum_over_batches
-from gridcast.operators.joins import lookup
-from gridcast.scratch import materialize
+from gridcast.operators.row_blocks import RowBlocks
 from gridcast.sources.literals import literal_frame
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,6 +25,7 @@ SCORE_MARGIN = 1e-6
 ROWS_PER_TASK = 250_000
 MAX_LARGE_GROUPS = 100_000
 
+_SUMS_PER_GROUP = 7
 _FIT_COLUMNS = "row_count long, slope double, intercept double, loss_before double, loss_after double"
 
 
@@ -59,12 +58,8 @@ def fit_recalibration(
         return fits
 
     numbers = literal_frame(spark, [(g[key], n) for n, g in enumerate(mixed)], f"{key_column}, number int")
-    numbered = materialize(lookup(points, F.broadcast(numbers), [key], "inner").select("number", "x", label))
-
-    def sums_at(coefficients: np.ndarray) -> np.ndarray:
-        return sum_over_batches(numbered, lambda batch: _sums(*batch.T, coefficients), (len(mixed), 7))
-
-    solved = _solve(sums_at, np.array([group["size"] for group in mixed]))
+    numbered = points.join(F.broadcast(numbers), key).select("number", "x", label)
+    solved = _fit_spread_out(numbered, np.array([group["size"] for group in mixed]))
     rows = zip([group[key] for group in mixed], *(column.tolist() for column in solved.values()), strict=True)
     return fits.unionByName(literal_frame(spark, rows, f"{key_column}, {_FIT_COLUMNS}"))
 
@@ -86,6 +81,16 @@ def _fit_bucket(points: pa.Table) -> pa.Table:
     return pa.table({points.column_names[0]: keys.dictionary.filter(mixed), **solved})
 
 
+def _fit_spread_out(numbered: DataFrame, sizes: np.ndarray) -> dict[str, np.ndarray]:
+    """Solve the large groups, numbered from 0, with one pass over their rows for each step."""
+    with RowBlocks(numbered) as blocks:
+
+        def sums_at(coefficients: np.ndarray) -> np.ndarray:
+            return blocks.sum(lambda block: _sums(*block, coefficients), (len(sizes), _SUMS_PER_GROUP))
+
+        return _solve(sums_at, sizes)
+
+
 def _sums(groups: np.ndarray, x: np.ndarray, labels: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     """Loss, gradient and Hessian for each group number."""
     groups = groups.astype(int, copy=False)

@@ -50,7 +50,7 @@ def logistic_regression(c: float = 1.0, max_iter: int = 1000) -> Recipe:
     def members(row_count: int) -> list[Member]:
         # MLlib averages the loss over the total weight, which class balancing makes equal to the row count.
         penalty = 1 / (c * row_count)
-        classifier = LogisticRegression(regParam=penalty, standardization=False, maxIter=max_iter, tol=1e-10)
+        classifier = LogisticRegression(regParam=penalty, standardization=False, maxIter=max_iter, tol=2e-7)
         return [Member(classifier)]
 
     params = {"C": c, "max_iter": max_iter, "class_weight": "balanced", "solver": "lbfgs", "random_state": 42}

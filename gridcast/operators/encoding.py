@@ -1,5 +1,6 @@
 """Dictionaries that turn text categories into integer codes."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from gridcast.sources.literals import literal_frame
 
 NO_CODE = -1
 CODES_SCHEMA = "kind string, code int, category string, entries bigint"
-SMALL_DICTIONARY = 10_000
+SMALL_DICTIONARY = 1_000
 
 
 def fit_codes(rows: DataFrame, columns: Mapping[str, str], small_size: int = SMALL_DICTIONARY) -> DataFrame:
@@ -35,12 +36,20 @@ def fit_codes(rows: DataFrame, columns: Mapping[str, str], small_size: int = SMA
     return literal_frame(rows.sparkSession, codes, CODES_SCHEMA)
 
 
-def apply_codes(rows: DataFrame, codes: DataFrame, kind: str, column: str, output: str) -> DataFrame:
-    """Add a column's codes from one dictionary. Null and unseen values get `NO_CODE`."""
-    dictionary = codes.where(F.col("kind") == kind).select(
-        F.col("category").alias(column), F.col("code").alias(output)
-    )
-    return lookup(rows, dictionary, [column]).fillna({output: NO_CODE})
+def apply_codes(
+    rows: DataFrame, codes: DataFrame, kind: str, column: str, output: str, small_size: int = SMALL_DICTIONARY
+) -> DataFrame:
+    """Add a column's codes from one dictionary. Null and unseen values get `NO_CODE`.
+
+    Up to `small_size` values go into the plan as a constant map; a larger dictionary is joined.
+    """
+    dictionary = codes.where(F.col("kind") == kind).select("category", "code").dropna()
+    head = dictionary.take(small_size + 1)
+    if len(head) > small_size:
+        joined = lookup(rows, dictionary.toDF(column, "_code"), [column]).select(*rows.columns, "_code")
+        return joined.withColumn(output, F.coalesce("_code", F.lit(NO_CODE))).drop("_code")
+    constant = F.from_json(F.lit(json.dumps(dict(head))), "map<string, int>")
+    return rows.withColumn(output, F.coalesce(F.try_element_at(constant, column), F.lit(NO_CODE)))
 
 
 def _number_on_cluster(counts: DataFrame) -> DataFrame:

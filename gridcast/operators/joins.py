@@ -1,25 +1,51 @@
-"""Enriching rows from a table that has one row per key."""
+"""Enriching rows from a table that has one row per key, in ways that stand a hot key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.operators.sizing import reads_little, source_bytes
+
+_MOST_SOURCE_BYTES_PER_HASH_TABLE = 16 * 1024**2
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
 ) -> DataFrame:
-    """Add the table's other columns to the rows that share its keys.
+    """Add a stored table's other columns to the rows that share its keys.
+
+    Spark broadcasts the table if it measures it as small. Otherwise it shuffles, and adaptive execution
+    spreads a hot key over many tasks. Null keys match nothing unless `match_nulls` is set.
+    """
+    if match_nulls:
+        return _join_on(rows, table, keys, how, ["{ours} <=> {theirs}"])
+    return rows.join(table, list(keys), how)
 
-    Spark broadcasts the table if it measures it as small, and shuffles otherwise. In a shuffle, adaptive
-    execution spreads a hot key over many tasks, but only if the join does not share its partitioning with
-    an aggregate before or after it. One redundant join key rules that sharing out.
 
-    Null keys match nothing unless `match_nulls` is set.
+def lookup_aggregate(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Like `lookup`, for a table that was just grouped by the keys and may be as large as the rows.
+
+    Spark does not split a hot key in a join that shares its partitioning with an aggregate, so redundant
+    join keys rule that sharing out. It also underrates a few columns of a large table, so the join method
+    follows the size of the sources: a broadcast, a hash table per partition, or a sort that can spill.
     """
+    if not reads_little(table):
+        partitions = table.sparkSession._jconf.numShufflePartitions()
+        fits_in_memory = source_bytes(table) <= partitions * _MOST_SOURCE_BYTES_PER_HASH_TABLE
+        table = table.hint("shuffle_hash" if fits_in_memory else "merge")
+    return _join_on(rows, table, keys, how, ["{ours} = {theirs}", "isnull({ours}) = isnull({theirs})"])
+
+
+def _join_on(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, conditions: Sequence[str]
+) -> DataFrame:
+    """Join where each of the SQL conditions holds for each of the keys, keeping one copy of the keys."""
     aliases = {key: f"_lookup_{key}" for key in keys}
-    equals = "<=>" if match_nulls else "="
-    same_keys = [f"`{key}` {equals} `{alias}`" for key, alias in aliases.items()]
-    redundant_key = f"isnull(`{keys[0]}`) = isnull(`{aliases[keys[0]]}`)"
-    condition = F.expr(" AND ".join([*same_keys, redundant_key]))
-    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    terms = [
+        condition.format(ours=f"`{key}`", theirs=f"`{alias}`")
+        for condition in conditions
+        for key, alias in aliases.items()
+    ]
+    joined = rows.join(table.withColumnsRenamed(aliases), F.expr(" AND ".join(terms)), how)
+    return joined.drop(*aliases.values())

@@ -18,18 +18,37 @@ def shape(rows: DataFrame) -> DataFrame:
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Per `column_name`: its `type_name`, and its exact `row_count`, `null_count` and `distinct_count`."""
+    """Per `column_name`: its `type_name`, and its exact `row_count`, `null_count` and `distinct_count`.
+
+    One scan turns the cells into narrow rows with a slot for each type. A `count(DISTINCT)` per column
+    would instead repeat the whole width of the table for every cell.
+    """
+    types = list(dict.fromkeys(type_name for _, type_name in rows.dtypes))
+
+    def cell(position: int, name: str, type_name: str) -> str:
+        values = [f"`{name}`" if slot_type == type_name else "NULL" for slot_type in types]
+        slots = ", ".join(f"{value} AS slot{index}" for index, value in enumerate(values))
+        return f"struct({position} AS position, isnull(`{name}`) AS missing, {slots})"
+
+    cells = ", ".join(cell(position, *column) for position, column in enumerate(rows.dtypes))
+    values = rows.selectExpr(f"inline(array({cells}))")
     records = [
         {
             "column_name": name,
             "type_name": type_name,
-            "row_count": F.expr("count(*)"),
-            "null_count": F.expr(f"count(*) - count(`{name}`)"),
-            "distinct_count": F.expr(f"count(DISTINCT `{name}`)"),
+            "row_count": F.expr(f"coalesce(sum(cells) FILTER (WHERE position = {position}), 0)"),
+            "null_count": F.expr(f"coalesce(sum(cells) FILTER (WHERE position = {position} AND missing), 0)"),
+            "distinct_count": F.expr(f"coalesce(sum(kinds) FILTER (WHERE position = {position}), 0)"),
         }
-        for name, type_name in rows.dtypes
+        for position, (name, type_name) in enumerate(rows.dtypes)
     ]
-    return rows.agg(as_rows(records))
+    return (
+        values.groupBy(*values.columns)
+        .count()
+        .groupBy("position", "missing")
+        .agg(F.expr("sum(count) AS cells"), F.expr("count_if(NOT missing) AS kinds"))
+        .agg(as_rows(records))
+    )
 
 
 def approximate_percentiles(
@@ -50,9 +69,9 @@ def approximate_percentiles(
 def label_rate_by_value(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Per `feature` and `feature_value`: `entries`, `positives`, their `rate`, and its `lift` over all."""
     counts = (
-        rows.unpivot(label, list(features), "feature", "feature_value")
+        _value_counts(rows, features, label)
         .groupBy("feature", "feature_value")
-        .agg(F.count("*").alias("entries"), F.sum(label).alias("positives"))
+        .agg(F.expr("sum(count) AS entries"), F.expr(f"sum(count * `{label}`) AS positives"))
     )
     overall = counts.groupBy("feature").agg((F.sum("positives") / F.sum("entries")).alias("overall_rate"))
     rate = F.col("positives") / F.col("entries")
@@ -95,9 +114,7 @@ def drift_by_period(rows: DataFrame, features: Sequence[str], period: str) -> Da
     rows whose value is new. The distance equals the sum of the shares that values have gained, so values
     absent from a period need no row. No window holds more than one row per period.
     """
-    counts = materialize(
-        rows.unpivot(period, list(features), "feature", "value").groupBy("feature", "value", period).count()
-    )
+    counts = _value_counts(rows, features, period)
 
     def earlier_sum(column: str, *keys: str) -> Column:
         earlier = Window.partitionBy(*keys).orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
@@ -109,7 +126,7 @@ def drift_by_period(rows: DataFrame, features: Sequence[str], period: str) -> Da
         .withColumn("earlier_total", earlier_sum("total", "feature"))
         .where("earlier_total > 0")
     )
-    values = counts.withColumn("earlier", earlier_sum("count", "feature", "value"))
+    values = counts.withColumn("earlier", earlier_sum("count", "feature", "feature_value"))
     return (
         lookup(values, totals, ["feature", period], "inner")
         .groupBy(period, "feature")
@@ -118,3 +135,11 @@ def drift_by_period(rows: DataFrame, features: Sequence[str], period: str) -> Da
             F.expr("sum(if(earlier = 0, count, 0)) AS unseen_rows"),
         )
     )
+
+
+def _value_counts(rows: DataFrame, features: Sequence[str], within: str) -> DataFrame:
+    """The stored `count` of every `feature` and `feature_value` within each value of another column."""
+    # Positions are much cheaper to group by than names.
+    values = rows.select(within, F.posexplode(F.array(*features)).alias("position", "feature_value"))
+    counts = values.groupBy("position", "feature_value", within).count()
+    return materialize(counts.withColumn("feature", F.get(F.lit(list(features)), "position")))

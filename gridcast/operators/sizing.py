@@ -1,7 +1,16 @@
-"""Telling small inputs from large ones without running a job."""
+"""Adapting a plan to the size of its input, which is known from the files without running a job."""
 
 from pyspark.sql import DataFrame
 
+_BYTES_WORTH_A_TASK = 128 * 1024
+_BYTES_IN_ONE_SPLIT = 128 * 1024**2
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The stored size of everything that a batch frame reads, before any filter or column choice."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
 
 def reads_little(rows: DataFrame) -> bool:
     """Whether all that the frame reads is within `spark.sql.autoBroadcastJoinThreshold`.
@@ -9,6 +18,16 @@ def reads_little(rows: DataFrame) -> bool:
     Spark would hand that much to every task anyway, so operators can skip the stages that spread hot groups.
     Switching automatic broadcasts off switches these shortcuts off too.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size())) <= limit
+    return source_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out a modest input before costly work on each row; it may be one row group, and so one task."""
+    size = source_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size <= _BYTES_IN_ONE_SPLIT else rows
+
+
+def gather(rows: DataFrame) -> DataFrame:
+    """Let a small frame be written as one file instead of one for every core."""
+    return rows.coalesce(1) if reads_little(rows) else rows

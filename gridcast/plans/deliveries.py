@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridcast.concurrency import run_concurrently
 from gridcast.functions import csv_text
+from gridcast.operators.sizing import spread
 from gridcast.plans.entries import RESULT_SCHEMA
 from gridcast.scratch import scratch_dir
 from gridcast.sources.tables import SCHEMAS, read_table
@@ -74,7 +75,9 @@ def load_result_deliveries(spark: SparkSession, data_dir: str, output_dir: str |
 def infer_delivery_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each file's column types with and without the null marker, to find numbers that turn to text."""
     fields = _with_fields(read_table(spark, data_dir, "result_lines"))
-    texts = fields.select("file_name", F.posexplode("fields").alias("index", "field")).select(
+    # An inner explode would make Spark split every line twice more, to filter out the broken ones first.
+    cells = fields.select("file_name", F.posexplode_outer("fields").alias("index", "field")).dropna()
+    texts = cells.select(
         "file_name", (F.col("index") + 1).alias("field_no"), csv_text.unquote(F.col("field")).alias("text")
     )
     text = F.col("text")
@@ -93,4 +96,4 @@ def infer_delivery_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     fields = csv_text.split_fields(F.col("line_text"), len(_FIELD_TYPES))
-    return lines.where(F.col("line_no") != 1).withColumn("fields", fields)
+    return spread(lines.where(F.col("line_no") != 1)).withColumn("fields", fields)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.metrics import predicted_class
 from gridcast.models.recipes import FOREST, LOGISTIC
-from gridcast.operators.joins import lookup
+from gridcast.operators.joins import lookup, lookup_aggregate
 from gridcast.operators.ranking import top_per_key
 from gridcast.plans.entries import ENTRY, winner_label
 from gridcast.plans.scores import LABEL, RUN, SCORE, SCORE_ORDER, read_usable, with_prediction
@@ -64,8 +64,8 @@ def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     worst = top_per_key(errors, [*RUN, "error_kind"], worst_first, ERRORS_PER_KIND, "error_rank")
     races = read_table(spark, data_dir, "races").select("race_id", "race_name")
     drivers = read_table(spark, data_dir, "drivers").select("driver_id", "driver_name")
-    listed = worst.select(*RUN, "error_kind", "error_rank", *ENTRY, SCORE)
-    return lookup(lookup(listed, races, ["race_id"]), drivers, ["driver_id"])
+    named = lookup(lookup(worst, races, ["race_id"]), drivers, ["driver_id"])
+    return named.select(*RUN, "error_kind", "error_rank", *ENTRY, SCORE, "race_name", "driver_name")
 
 
 def stale_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def stale_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = read_table(spark, data_dir, "results").groupBy(*ENTRY)
     current = outcomes.agg(F.max(winner_label()).alias("current_winner"))
     return (
-        lookup(read_table(spark, data_dir, "scored_entries"), current, ENTRY, "inner")
+        lookup_aggregate(read_table(spark, data_dir, "scored_entries"), current, ENTRY, "inner")
         .where(~F.col(LABEL).eqNullSafe(F.col("current_winner")))
         .groupBy(*RUN, *ENTRY, "current_winner")
         .agg(F.count("*").alias("stale_rows"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.dates import age_in_year, parse_date
-from gridcast.operators.joins import lookup
+from gridcast.operators.joins import lookup, lookup_aggregate
 from gridcast.operators.ranking import least_per_key
 from gridcast.sources.tables import RacingTables, read_table
 
@@ -49,7 +49,7 @@ def best_positions(qualifying: DataFrame) -> DataFrame:
 
 def with_qualifying(entries: DataFrame, qualifying: DataFrame) -> DataFrame:
     """Add `qual_position`. Qualifying is reduced first, so its repeats never multiply an entry."""
-    return lookup(entries, best_positions(qualifying), ENTRY)
+    return lookup_aggregate(entries, best_positions(qualifying), ENTRY)
 
 
 def winner_label() -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridcast.models.classifier import feature_array
 from gridcast.operators.encoding import CODES_SCHEMA, NO_CODE, apply_codes, fit_codes
+from gridcast.operators.sizing import gather
 from gridcast.plans.entries import ENTRY, clean_entries, has_all_features, with_constructor, with_qualifying
 from gridcast.scratch import scratch_dir
 from gridcast.sources.tables import RacingTables
@@ -59,7 +60,7 @@ def saved_codes(spark: SparkSession, path: str, entries: DataFrame) -> DataFrame
     """The dictionaries stored at the path. If there are none yet, they are fitted on the entries first."""
     table = UpsertTable(spark, path, CODES_SCHEMA, ["kind", "code"])
     if not table.exists():
-        table.seed(fit_nationality_codes(entries))
+        table.seed(gather(fit_nationality_codes(entries)))
     return table.read()
 
 
@@ -68,9 +69,17 @@ def build_features(tables: RacingTables, codes: DataFrame | None = None) -> Data
 
     With given codes each result is handled on its own, so `tables.results` may be a stream.
     """
-    entries = entries_with_nationalities(tables)
-    encoded = with_nationality_codes(entries, fit_nationality_codes(entries) if codes is None else codes)
-    qualified = with_qualifying_marker(with_qualifying(encoded, tables.qualifying))
+    if codes is None:
+        codes = fit_nationality_codes(entries_with_nationalities(tables))
+    # Encoding the drivers and teams first keeps text out of the joins, and looks each value up only once.
+    encoded = tables._replace(
+        drivers=apply_codes(tables.drivers, codes, "driver", "nationality", "nationality"),
+        constructors=apply_codes(tables.constructors, codes, "constructor", "nationality", "nationality"),
+    )
+    entries = entries_with_nationalities(encoded).withColumns(
+        {f"{kind}_nat_code": F.coalesce(f"{kind}_nationality", F.lit(NO_CODE)) for kind in _KINDS}
+    )
+    qualified = with_qualifying_marker(with_qualifying(entries, tables.qualifying))
     return qualified.select("result_id", *ENTRY, *FEATURES, "winner")
 
 

@@ -1,6 +1,5 @@
 """Working storage that every executor can reach and that outlives any of them."""
 
-import functools
 import tempfile
 from uuid import uuid4
 
@@ -10,10 +9,13 @@ from gridcast.sources.files import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDER = f"gridcast-{uuid4().hex}"
+_made_folders: set[str] = set()
+
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,11 +40,12 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
 
-@functools.cache
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    """Make this application's own subfolder, the only thing that the library ever removes."""
-    folder = f"{parent}/gridcast-{uuid4().hex}"
-    file_system, path = hadoop_path(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+def _application_folder(spark: SparkSession) -> str:
+    """This process's own subfolder of the shared one: the only thing that the library ever removes."""
+    folder = f"{shared_folder(spark)}/{_OWN_FOLDER}"
+    if folder not in _made_folders:
+        file_system, path = hadoop_path(spark, folder)
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+        _made_folders.add(folder)
     return folder

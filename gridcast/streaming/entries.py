@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridcast.operators.joins import lookup
+from gridcast.operators.joins import lookup_aggregate
 from gridcast.plans.entries import ENTRY, best_positions, started_from_grid
 from gridcast.plans.features import with_qualifying_marker
 from gridcast.plans.scores import SCORE
@@ -42,10 +42,10 @@ class QualifiedEntries:
         """Take in new entries and new qualifying records."""
         arrived = self._positions.upsert(best_positions(qualifying).dropna(), unique_keys=True)
         stored = self._entries.read().withColumnRenamed("qual_position", "held")
-        improved = lookup(stored, arrived, ENTRY, "inner").where(
+        improved = lookup_aggregate(stored, arrived, ENTRY, "inner").where(
             F.isnull("held") | (F.col("qual_position") < F.col("held"))
         )
-        added = lookup(entries.select(*_ENTRY_COLUMNS), self._positions.read(), ENTRY)
+        added = lookup_aggregate(entries.select(*_ENTRY_COLUMNS), self._positions.read(), ENTRY)
         self._entries.upsert(added.unionByName(improved.drop("held")))
 
     def read(self) -> DataFrame:

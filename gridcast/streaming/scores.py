@@ -11,10 +11,14 @@ from gridcast.operators.reshape import conform
 from gridcast.plans.publishing import PREDICTION_SCHEMA, PredictionTables
 from gridcast.plans.scores import LABEL, is_usable, with_prediction
 from gridcast.scratch import scratch_dir
+from gridcast.session import settings
 from gridcast.sources.tables import stream_table
 from gridcast.sources.upserts import UpsertTable
 from gridcast.streaming.running import await_all, resumable, start_batches
 
+# The daily state has one row per model and day, however many scores there are.
+STATE_PARTITIONS = 8
+
 
 def start_publishing(
     scores: DataFrame, tables: PredictionTables, interval: str | None = None
@@ -42,7 +46,9 @@ def start_daily_counts(scores: DataFrame, root: str, interval: str | None = None
     days = labelled.groupBy("model_name", F.col("scored_at").cast("date").alias("score_date"))
     totals = days.agg(F.count("*").alias("all_rows"), *counts.values())
     store = partial(_daily_counts(scores.sparkSession, root).upsert, unique_keys=True)
-    return start_batches(totals, store, f"{root}/checkpoint", interval)
+    # Every state partition is committed at every batch, and a query takes their number from this setting.
+    with settings(scores.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+        return start_batches(totals, store, f"{root}/checkpoint", interval)
 
 
 def read_daily_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from gridcast.session import settings
 from tests.awkward_tables import write_awkward_tables
-from tests.support import LARGE_DATA_SETTINGS, settings, start_test_session
+from tests.support import LARGE_DATA_SETTINGS, start_test_session
 
 
 @pytest.fixture(scope="session")
