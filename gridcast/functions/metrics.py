@@ -1,5 +1,7 @@
 """Building blocks of binary classification metrics. Class 1 is the positive class throughout."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +44,12 @@ def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
+def linear_log_odds(features: Sequence[str], coefficients: Column) -> Column:
+    """The log-odds of a linear model, given as an array of one coefficient per feature and the intercept."""
+    terms = (F.get(coefficients, index) * F.col(name) for index, name in enumerate(features))
+    return sum(terms, F.get(coefficients, len(features)))
+
+
 def limited_log_odds(probability: Column, margin: float) -> Column:
     """The log-odds of a probability held at least `margin` away from 0 and 1."""
     limited = F.least(F.greatest(probability, F.lit(margin)), F.lit(1 - margin))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.metrics import CONFUSION_CELLS, confusion_counts, confusion_metrics, predicted_class
 from gridcast.functions.numbers import double_array
-from gridcast.operators.ordered import EARLIER_ROWS, SLICE, window, with_slices
+from gridcast.operators.ordered import EARLIER_ROWS, SLICE, one_task_per_slice, window, with_slices
 from gridcast.operators.reshape import as_rows
 from gridcast.operators.sizing import reads_little
 
@@ -84,7 +84,8 @@ def roc_area(
     carried = list(sums or {})
     ranges = score_counts(scored, keys, label, score, sums).withColumn("pairs_won", F.expr(_TIED_PAIRS_WON))
     if not reads_little(scored):
-        ranges = _merge_ranges(with_slices(ranges, keys, ["threshold"]), [*keys, SLICE], carried)
+        sliced = one_task_per_slice(with_slices(ranges, keys, ["threshold"]))
+        ranges = _merge_ranges(sliced, [*keys, SLICE], carried)
     groups = _merge_ranges(ranges, keys, carried)
     return groups.select(*keys, "positives", "negatives", F.expr(_ROC_AUC), *carried)
 

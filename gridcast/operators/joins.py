@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.operators.sizing import reads_little, source_bytes
+from gridcast.operators.sizing import reads_little, shuffle_partitions, source_bytes
 
 _MOST_SOURCE_BYTES_PER_HASH_TABLE = 16 * 1024**2
 
@@ -31,8 +31,7 @@ def lookup_aggregate(rows: DataFrame, table: DataFrame, keys: Sequence[str], how
     follows the size of the sources: a broadcast, a hash table per partition, or a sort that can spill.
     """
     if not reads_little(table):
-        partitions = table.sparkSession._jconf.numShufflePartitions()
-        fits_in_memory = source_bytes(table) <= partitions * _MOST_SOURCE_BYTES_PER_HASH_TABLE
+        fits_in_memory = source_bytes(table) <= shuffle_partitions(table) * _MOST_SOURCE_BYTES_PER_HASH_TABLE
         table = table.hint("shuffle_hash" if fits_in_memory else "merge")
     return _join_on(rows, table, keys, how, ["{ours} = {theirs}", "isnull({ours}) = isnull({theirs})"])
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.operators.joins import lookup
-from gridcast.operators.sizing import reads_little
+from gridcast.operators.sizing import reads_little, shuffle_partitions
 from gridcast.scratch import materialize
 
 SLICE = "_slice"
@@ -41,6 +41,11 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Partition for a window inside the slices. Left to hashing, several slices would share a task."""
+    return sliced.repartitionById(shuffle_partitions(sliced), SLICE)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Sliced rows, to which each method adds columns. Read the outcome from `rows`."""
@@ -50,6 +55,7 @@ class OrderedGroups:
     order: Sequence[str]
     descending: bool
     single_slice: bool
+    partitioned: bool = False
 
     @classmethod
     def of(
@@ -127,9 +133,10 @@ class OrderedGroups:
                 .where("_is_cut")
                 .drop("_is_cut")
             )
-            # A boundary cuts at most one group, so this holds under two rows per shuffle partition.
-            informed = lookup(self.rows, F.broadcast(from_other_slices), slice_keys, match_nulls=True)
-        return replace(self, rows=informed.selectExpr("*", *_named(outputs)).drop(*carried))
+            rows = self.rows if self.partitioned else one_task_per_slice(self.rows)
+            # A boundary cuts at most one group, so under two rows per shuffle partition are broadcast.
+            informed = lookup(rows, F.broadcast(from_other_slices), slice_keys, match_nulls=True)
+        return replace(self, rows=informed.selectExpr("*", *_named(outputs)).drop(*carried), partitioned=True)
 
 
 def _named(expressions: Mapping[str, str]) -> list[str]:

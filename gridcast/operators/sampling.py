@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.numbers import flag
+from gridcast.operators.sizing import source_bytes
 
 CLASSES = (0, 1)
-_BUCKET_BITS = 16
 
 
 def stratified_split(
@@ -99,7 +99,7 @@ def _part_number(
     draw = F.xxhash64(F.lit(seed), key)
     drawn = rows.select(
         F.col(label).alias("label"),
-        F.shiftright(draw, 64 - _BUCKET_BITS).alias("bucket"),
+        F.shiftright(draw, 64 - _bucket_bits(rows)).alias("bucket"),
         draw.alias("draw"),
         F.col(key).alias("key"),
     )
@@ -121,6 +121,11 @@ def _part_number(
     return part
 
 
+def _bucket_bits(rows: DataFrame) -> int:
+    """About one bucket per megabyte, but 256 to 65,536: few rows to rank, and a histogram of bounded size."""
+    return min(max((source_bytes(rows) // 2**20).bit_length(), 8), 16)
+
+
 def _rows_at(drawn: DataFrame, places: Sequence[tuple[int, int, int]]) -> list[Row]:
     """Fetch the row at each (class, bucket, position in the bucket), if there is one."""
     position = F.row_number().over(Window.partitionBy("label", "bucket").orderBy("draw", "key"))

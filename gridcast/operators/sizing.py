@@ -12,6 +12,11 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions a shuffle of the frame divides it, before small ones are merged."""
+    return rows.sparkSession._jconf.numShufflePartitions()
+
+
 def reads_little(rows: DataFrame) -> bool:
     """Whether all that the frame reads is within `spark.sql.autoBroadcastJoinThreshold`.
 

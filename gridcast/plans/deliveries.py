@@ -9,7 +9,7 @@ from gridcast.concurrency import run_concurrently
 from gridcast.functions import csv_text
 from gridcast.operators.sizing import spread
 from gridcast.plans.entries import RESULT_SCHEMA
-from gridcast.scratch import scratch_dir
+from gridcast.scratch import cached, scratch_dir
 from gridcast.sources.tables import SCHEMAS, read_table
 from gridcast.sources.upserts import UpsertTable
 
@@ -52,15 +52,14 @@ class DeliveryStore:
 
     def load(self, lines: DataFrame) -> DataFrame:
         """Parse and store lines with distinct ids, and return the accepted ones as stored."""
-        parsed, is_accepted = parse_lines(lines).persist(), F.col("verdict") == ACCEPTED
-        writes = [
-            partial(self.accepted.upsert, parsed.where(is_accepted), unique_keys=True),
-            partial(self.quarantine.upsert, parsed.where(~is_accepted), unique_keys=True),
-        ]
-        try:
-            return run_concurrently(lines.sparkSession, writes)[0]
-        finally:
-            parsed.unpersist()
+        is_accepted = F.col("verdict") == ACCEPTED
+        with cached(parse_lines(lines)) as parsed:
+            writes = [
+                partial(self.accepted.upsert, parsed.where(is_accepted), unique_keys=True),
+                partial(self.quarantine.upsert, parsed.where(~is_accepted), unique_keys=True),
+            ]
+            accepted, _ = run_concurrently(lines.sparkSession, writes)
+        return accepted
 
 
 def load_result_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

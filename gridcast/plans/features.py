@@ -1,5 +1,9 @@
 """The table that the models learn from: clean entries as nine numbers that are known before the race."""
 
+from __future__ import annotations
+
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +11,7 @@ from gridcast.models.classifier import feature_array
 from gridcast.operators.encoding import CODES_SCHEMA, NO_CODE, apply_codes, fit_codes
 from gridcast.operators.sizing import gather
 from gridcast.plans.entries import ENTRY, clean_entries, has_all_features, with_constructor, with_qualifying
-from gridcast.scratch import scratch_dir
+from gridcast.scratch import materialize, scratch_dir
 from gridcast.sources.tables import RacingTables
 from gridcast.sources.upserts import UpsertTable
 
@@ -31,6 +35,7 @@ FEATURE_SCHEMA = (
 # Stands in for the position of an entry that has no qualifying record.
 NO_QUALIFYING = 99
 
+_COLUMNS = ("result_id", *ENTRY, *FEATURES, "winner")
 _KINDS = ("driver", "constructor")
 
 
@@ -80,7 +85,7 @@ def build_features(tables: RacingTables, codes: DataFrame | None = None) -> Data
         {f"{kind}_nat_code": F.coalesce(f"{kind}_nationality", F.lit(NO_CODE)) for kind in _KINDS}
     )
     qualified = with_qualifying_marker(with_qualifying(entries, tables.qualifying))
-    return qualified.select("result_id", *ENTRY, *FEATURES, "winner")
+    return qualified.select(*_COLUMNS)
 
 
 def model_rows(tables: RacingTables, codes: DataFrame | None = None) -> DataFrame:
@@ -88,6 +93,22 @@ def model_rows(tables: RacingTables, codes: DataFrame | None = None) -> DataFram
     return build_features(tables, codes).where(has_all_features())
 
 
+class StoredModelRows(NamedTuple):
+    """Model rows that are cheap to read many times, and the codes that were fitted for them."""
+
+    rows: DataFrame
+    codes: DataFrame
+
+    @classmethod
+    def of(cls, tables: RacingTables) -> StoredModelRows:
+        """Join the tables once. The codes are fitted on the stored outcome, not by a second set of joins."""
+        entries = with_qualifying(entries_with_nationalities(tables), tables.qualifying)
+        unencoded = [name.replace("_nat_code", "_nationality") for name in _COLUMNS]
+        stored = materialize(with_qualifying_marker(entries).select(*unencoded))
+        codes = fit_nationality_codes(stored)
+        return cls(with_nationality_codes(stored, codes).select(*_COLUMNS).where(has_all_features()), codes)
+
+
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join, label, clean and encode the results into the table that both models learn from."""
     return build_features(RacingTables.read(spark, data_dir))

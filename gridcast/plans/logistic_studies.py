@@ -5,15 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.functions.metrics import log_loss_of_odds, sigmoid
+from gridcast.functions.metrics import linear_log_odds, log_loss_of_odds, sigmoid
 from gridcast.functions.numbers import double_array
-from gridcast.models.logistic_family import LogisticFamily, LogisticFit, Variant, linear_log_odds
+from gridcast.models.logistic_family import LogisticFamily, LogisticFit, Variant
 from gridcast.operators.classification import roc_area
 from gridcast.operators.reshape import as_rows
 from gridcast.operators.sampling import stratified_folds
-from gridcast.plans.features import FEATURES, model_rows
+from gridcast.plans.features import FEATURES, StoredModelRows
 from gridcast.plans.scores import LABEL, SCORE, with_prediction
-from gridcast.scratch import materialize
 from gridcast.sources.literals import literal_frame
 from gridcast.sources.tables import RacingTables
 
@@ -72,8 +71,7 @@ def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = model_rows(RacingTables.read(spark, data_dir))
-    return materialize(rows.select("result_id", *FEATURES, "winner"))
+    return StoredModelRows.of(RacingTables.read(spark, data_dir)).rows
 
 
 def _by_season(rows: DataFrame) -> LogisticFamily:

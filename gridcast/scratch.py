@@ -1,6 +1,8 @@
 """Working storage that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for one block. They keep their lineage, so a lost part is rebuilt."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for shared work. Only local mode falls back to a temporary one."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridcast.operators.ranking import latest_per_key
 from gridcast.operators.reshape import conform
+from gridcast.operators.sizing import reads_little
 from gridcast.sources.files import exists, list_names
 from gridcast.sources.literals import literal_frame
 
@@ -49,7 +51,8 @@ class UpsertTable:
 
         `unique_keys` promises that no key occurs twice in the rows, which saves a shuffle.
         """
-        stored = self._write(rows if unique_keys else self._latest(rows), _CHANGES)
+        kind = _CHANGES if self.exists() else _SNAPSHOT
+        stored = self._write(rows if unique_keys else self._latest(rows), kind)
         _, changes = self._live_loads()
         if len(changes) >= self.loads_per_rollup:
             self._write(self._latest(self._scan(changes)), _ROLLUP)
@@ -60,15 +63,16 @@ class UpsertTable:
         self._write(self.read(), _SNAPSHOT)
 
     def read(self) -> DataFrame:
-        """The present rows. Only keys that changed since the snapshot are compared by version."""
+        """The present rows. They take one shuffle, which a large snapshot with few changes is spared."""
         snapshot_paths, change_paths = self._live_loads()
+        snapshot = self._scan(snapshot_paths)
         if not change_paths:
-            return self._scan(snapshot_paths)
+            return snapshot
         changes = self._scan(change_paths)
-        if not snapshot_paths:
-            return self._latest(changes) if len(change_paths) > 1 else changes
-        keys, snapshot = list(self.keys), self._scan(snapshot_paths)
-        changed_keys = changes.select(*keys)
+        if reads_little(snapshot) or not reads_little(changes):
+            return self._latest(snapshot.unionByName(changes))
+        keys = list(self.keys)
+        changed_keys = F.broadcast(changes.select(*keys))
         contested = snapshot.join(changed_keys, keys, "left_semi").unionByName(changes)
         untouched = snapshot.join(changed_keys, keys, "left_anti")
         return untouched.unionByName(self._latest(contested)).select(*changes.columns)

@@ -39,14 +39,14 @@ class QualifiedEntries:
         self._entries = UpsertTable(spark, f"{root}/entries", entries, ["result_id"], better)
 
     def apply(self, entries: DataFrame, qualifying: DataFrame) -> None:
-        """Take in new entries and new qualifying records."""
+        """Take in new entries, whose ids are distinct, and new qualifying records."""
         arrived = self._positions.upsert(best_positions(qualifying).dropna(), unique_keys=True)
-        stored = self._entries.read().withColumnRenamed("qual_position", "held")
-        improved = lookup_aggregate(stored, arrived, ENTRY, "inner").where(
-            F.isnull("held") | (F.col("qual_position") < F.col("held"))
-        )
+        if self._entries.exists():
+            stored = self._entries.read().withColumnRenamed("qual_position", "held")
+            matched = lookup_aggregate(stored, arrived, ENTRY, "inner")
+            self._entries.upsert(matched.where("held IS NULL OR qual_position < held"), unique_keys=True)
         added = lookup_aggregate(entries.select(*_ENTRY_COLUMNS), self._positions.read(), ENTRY)
-        self._entries.upsert(added.unionByName(improved.drop("held")))
+        self._entries.upsert(added, unique_keys=True)
 
     def read(self) -> DataFrame:
         """The entries; those still without a position show the usual marker."""

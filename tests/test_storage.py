@@ -7,11 +7,12 @@ from uuid import uuid4
 import pytest
 
 from gridcast import scratch
+from gridcast.session import settings
 from gridcast.sources.catalog import CatalogSchema
 from gridcast.sources.csv_files import read_csv, write_csv
 from gridcast.sources.literals import literal_frame
 from gridcast.sources.upserts import UpsertTable
-from tests.support import assert_same_rows
+from tests.support import Outcome, assert_same_rows
 
 VERSIONED = "id int, version int, text string"
 
@@ -102,6 +103,16 @@ def test_the_greatest_version_wins_through_rollups_and_compaction(spark, tmp_pat
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
+def test_few_changes_are_laid_over_a_large_snapshot_without_shuffling_it(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), VERSIONED, ["id"], ["version"])
+    table.seed(spark.range(50_000).selectExpr("id", "5 AS version", "'seed' AS text"))
+    table.upsert(literal_frame(spark, [(-1, 1, "new"), (1, 6, "newer"), (2, 4, "older")], VERSIONED))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        outcome = Outcome.of(table.read())
+    assert len(outcome.rows) == 50_001 and "LeftAnti, BuildRight" in outcome.plan
+    assert_same_rows([row for row in outcome.rows if row.text != "seed"], [(-1, 1, "new"), (1, 6, "newer")])
+
+
 def test_an_interrupted_load_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), VERSIONED, ["id"], ["version"])
     load = literal_frame(spark, [(1, 1, "first")], VERSIONED)
