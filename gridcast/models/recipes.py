@@ -1,4 +1,8 @@
-"""What to train: MLlib classifiers together with the names and hyperparameters that a run records."""
+"""What to train: MLlib classifiers together with the names and hyperparameters that a run records.
+
+The defaults are the standard models. Hyperparameters carry the names under which the run tables already hold
+them, so that old and new runs can be compared.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass

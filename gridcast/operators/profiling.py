@@ -76,6 +76,7 @@ def label_rate_by_value(rows: DataFrame, features: Sequence[str], label: str) ->
     overall = counts.groupBy("feature").agg((F.sum("positives") / F.sum("entries")).alias("overall_rate"))
     rate = F.col("positives") / F.col("entries")
     rates = {"rate": rate, "lift": F.try_divide(rate, F.col("overall_rate"))}
+    # The broadcast holds one row per feature.
     return lookup(counts, F.broadcast(overall), ["feature"]).withColumns(rates).drop("overall_rate")
 
 

@@ -5,10 +5,22 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.metrics import predicted_class
 from gridcast.models.recipes import FOREST, LOGISTIC
+from gridcast.operators.classification import all_metrics
+from gridcast.operators.curves import paired_area_gap
 from gridcast.operators.joins import lookup, lookup_aggregate
 from gridcast.operators.ranking import top_per_key
 from gridcast.plans.entries import ENTRY, winner_label
-from gridcast.plans.scores import LABEL, RUN, SCORE, SCORE_ORDER, read_usable, with_prediction
+from gridcast.plans.scores import (
+    CLASS_COUNTS,
+    LABEL,
+    RUN,
+    SCORE,
+    SCORE_ORDER,
+    is_usable,
+    read_usable,
+    with_prediction,
+)
+from gridcast.scratch import materialize
 from gridcast.sources.tables import read_table
 
 ERRORS_PER_KIND = 10
@@ -39,19 +51,36 @@ def race_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
     return races.select(*RUN, "race_id", "best.*", "field_size", win_share).drop("rank")
 
 
+def race_win_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scale each run's scores within a race so that they add up to 1, since only one driver can win."""
+    scores = _driver_scores(read_usable(spark, data_dir)).drop("won")
+    fields = scores.groupBy(*RUN, "race_id").agg(F.sum(SCORE).alias("scores"))
+    win_chance = F.try_divide(SCORE, "scores").alias("win_chance")
+    return lookup_aggregate(scores, fields, [*RUN, "race_id"]).select(*scores.columns, win_chance)
+
+
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entries on which the newest logistic and forest scores disagree about winning."""
-    newest = [
-        F.max(F.when(F.col("model_name") == model, F.struct(*SCORE_ORDER)))[SCORE].alias(name)
-        for model, name in [(LOGISTIC, "logistic_proba"), (FOREST, "forest_proba")]
-    ]
-    scored = read_usable(spark, data_dir).where(F.col("model_name").isin(LOGISTIC, FOREST))
-    both = scored.dropna(subset=ENTRY).groupBy(*ENTRY).agg(*newest).dropna()
     by_logistic, by_forest = predicted_class(F.col("logistic_proba")), predicted_class(F.col("forest_proba"))
     backed_by = F.when(by_logistic == 1, LOGISTIC).otherwise(FOREST)
+    both = _newest_of_both_models(read_usable(spark, data_dir))
     return both.where(by_logistic != by_forest).withColumn("backed_by", backed_by)
 
 
+def model_gap_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per season how far the forest's ROC area leads, with an error bar, on entries both scored.
+
+    The newest scores count, and the labels come from the present results. A gap of under two standard
+    errors may well be luck. A season that lacks winners or non-winners has no row.
+    """
+    outcomes = _current_outcomes(read_table(spark, data_dir, "results"))
+    seasons = read_table(spark, data_dir, "races").select("race_id", "race_year")
+    both = lookup_aggregate(_newest_of_both_models(read_usable(spark, data_dir)), outcomes, ENTRY, "inner")
+    entries = materialize(lookup(both, seasons, ["race_id"]).drop(*ENTRY).dropna())
+    gaps = paired_area_gap(entries, ["race_year"], "current_winner", "logistic_proba", "forest_proba")
+    return gaps.withColumnsRenamed({**CLASS_COUNTS, "first_auc": "logistic_auc", "second_auc": "forest_auc"})
+
+
 def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each run's ten most confident false alarms and ten most surprising missed winners, by name."""
     missed = F.col(LABEL) == 1
@@ -70,8 +99,7 @@ def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored scores whose label no longer agrees with the results, so their runs can be judged again."""
-    outcomes = read_table(spark, data_dir, "results").groupBy(*ENTRY)
-    current = outcomes.agg(F.max(winner_label()).alias("current_winner"))
+    current = _current_outcomes(read_table(spark, data_dir, "results"))
     return (
         lookup_aggregate(read_table(spark, data_dir, "scored_entries"), current, ENTRY, "inner")
         .where(~F.col(LABEL).eqNullSafe(F.col("current_winner")))
@@ -80,6 +108,29 @@ def stale_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def relabelled_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each run again by the present results instead of its stored labels, where they have the entry."""
+    current = _current_outcomes(read_table(spark, data_dir, "results"))
+    scored = lookup_aggregate(read_table(spark, data_dir, "scored_entries"), current, ENTRY, "inner")
+    relabelled = scored.withColumn(LABEL, F.col("current_winner")).where(is_usable())
+    return all_metrics(relabelled, RUN, LABEL, SCORE)
+
+
+def _current_outcomes(results: DataFrame) -> DataFrame:
+    """Per race and driver, `current_winner` is 1 if any of their results is a win."""
+    return results.groupBy(*ENTRY).agg(F.max(winner_label()).alias("current_winner"))
+
+
+def _newest_of_both_models(scored: DataFrame) -> DataFrame:
+    """The newest `logistic_proba` and `forest_proba` of each entry that has both."""
+    newest = [
+        F.max(F.when(F.col("model_name") == model, F.struct(*SCORE_ORDER)))[SCORE].alias(name)
+        for model, name in [(LOGISTIC, "logistic_proba"), (FOREST, "forest_proba")]
+    ]
+    of_models = scored.where(F.col("model_name").isin(LOGISTIC, FOREST)).dropna(subset=ENTRY)
+    return of_models.groupBy(*ENTRY).agg(*newest).dropna()
+
+
 def _driver_scores(scored: DataFrame) -> DataFrame:
     """One row per run, race and driver: their best score, and whether any of their rows says they won."""
     entries = scored.dropna(subset=ENTRY).groupBy(*RUN, *ENTRY)

@@ -1,6 +1,6 @@
 """The reports on single races and entries restated in DuckDB's SQL."""
 
-from gridcast.plans.evaluation_sql import USABLE_SCORES
+from gridcast.plans.evaluation_sql import IS_USABLE, RANK_AUC, THRESHOLD_METRICS, USABLE_SCORES, with_midranks
 from gridcast.plans.publishing_sql import LATEST_PREDICTIONS
 
 _IDENTIFIED = f"SELECT * FROM ({USABLE_SCORES}) WHERE race_id IS NOT NULL AND driver_id IS NOT NULL"
@@ -25,13 +25,24 @@ WINDOW race AS (PARTITION BY run_id, race_id)
 QUALIFY row_number() OVER (PARTITION BY run_id, race_id ORDER BY predicted_proba DESC, driver_id) = 1
 """
 
-MODEL_DISAGREEMENT = f"""
+RACE_WIN_CHANCES = f"""
+SELECT *, predicted_proba / nullif(sum(predicted_proba) OVER (PARTITION BY run_id, race_id), 0) AS win_chance
+FROM (SELECT run_id, race_id, driver_id, max(predicted_proba) AS predicted_proba
+      FROM ({_IDENTIFIED})
+      GROUP BY ALL)
+"""
+
+NEWEST_OF_BOTH_MODELS = f"""
 WITH latest AS ({LATEST_PREDICTIONS})
-SELECT race_id, driver_id, logistic.predicted_proba AS logistic_proba, forest.predicted_proba AS forest_proba,
-       if(logistic.predicted_winner = 1, logistic.model_name, forest.model_name) AS backed_by
+SELECT race_id, driver_id, logistic.predicted_proba AS logistic_proba, forest.predicted_proba AS forest_proba
 FROM latest logistic JOIN latest forest USING (race_id, driver_id)
 WHERE logistic.model_name = 'LogisticRegression' AND forest.model_name = 'RandomForest'
-  AND logistic.predicted_winner <> forest.predicted_winner
+"""
+
+MODEL_DISAGREEMENT = f"""
+SELECT *, if(logistic_proba > 0.5, 'LogisticRegression', 'RandomForest') AS backed_by
+FROM ({NEWEST_OF_BOTH_MODELS})
+WHERE (logistic_proba > 0.5) <> (forest_proba > 0.5)
 """
 
 WORST_ERRORS = f"""
@@ -46,12 +57,25 @@ WHERE actual_winner <> predicted_winner
 QUALIFY error_rank <= 10
 """
 
-STALE_LABELS = """
+CURRENT_OUTCOMES = """
+SELECT race_id, driver_id, max(if(position_order = 1, 1, 0)) AS current_winner FROM results GROUP BY ALL
+"""
+
+STALE_LABELS = f"""
 SELECT run_id, race_id, driver_id, current_winner, count(*) AS stale_rows
-FROM scored_entries
-JOIN (SELECT race_id, driver_id, max(if(position_order = 1, 1, 0)) AS current_winner
-      FROM results
-      GROUP BY ALL) USING (race_id, driver_id)
+FROM scored_entries JOIN ({CURRENT_OUTCOMES}) USING (race_id, driver_id)
 WHERE actual_winner IS DISTINCT FROM current_winner
 GROUP BY ALL
 """
+
+_RELABELLED = f"""
+SELECT run_id, current_winner AS actual_winner, (predicted_proba > 0.5)::INT AS predicted_winner,
+       predicted_proba
+FROM scored_entries JOIN ({CURRENT_OUTCOMES}) USING (race_id, driver_id)
+"""
+
+RELABELLED_METRICS = f"""
+SELECT run_id, count(*) AS row_count, {THRESHOLD_METRICS}, {RANK_AUC}
+FROM ({with_midranks(f"FROM ({_RELABELLED}) WHERE {IS_USABLE}", "run_id")})
+GROUP BY run_id
+"""

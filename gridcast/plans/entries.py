@@ -84,6 +84,11 @@ def clean_entries(tables: RacingTables) -> DataFrame:
     return dated_entries(tables).where(started_from_grid() & has_known_age())
 
 
+def newest_season(entries: DataFrame) -> int | None:
+    """The greatest `race_year` among the entries; None if there are none."""
+    return entries.agg(F.max("race_year")).first()[0]
+
+
 def best_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the qualifying records to the best position per race and driver."""
     return best_positions(read_table(spark, data_dir, "qualifying"))

@@ -13,7 +13,7 @@ from gridcast.operators import classification, curves
 from gridcast.operators.comparison import best_of, side_by_side
 from gridcast.operators.joins import lookup
 from gridcast.operators.profiling import approximate_percentiles
-from gridcast.plans.scores import LABEL, RUN, SCORE, read_usable
+from gridcast.plans.scores import CLASS_COUNTS, LABEL, RUN, SCORE, read_usable
 from gridcast.sources.tables import read_table
 
 # What reports call class 0 and class 1.
@@ -21,8 +21,6 @@ CLASS_NAMES = ("Not Winner", "Winner")
 SCORE_PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 LEAST_CLASS_SIZE_FOR_ERROR = 10
 
-_CLASS_COUNTS = {"positives": "winners", "negatives": "non_winners"}
-
 
 def winner_confusion(scored: DataFrame) -> DataFrame:
     """The four named confusion cells of each run."""
@@ -50,20 +48,20 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each run's exact area under the ROC curve; null for a run that lacks a class."""
     areas = classification.roc_area(read_usable(spark, data_dir), RUN, LABEL, SCORE)
-    return areas.withColumnsRenamed(_CLASS_COUNTS)
+    return areas.withColumnsRenamed(CLASS_COUNTS)
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each run's ROC area to within 0.005 without shuffling its scores, for frequent checks."""
     areas = classification.approximate_roc_area(read_usable(spark, data_dir), RUN, LABEL, SCORE)
-    return areas.withColumnsRenamed(_CLASS_COUNTS)
+    return areas.withColumnsRenamed(CLASS_COUNTS)
 
 
 def auc_standard_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put an error bar on the ROC area of runs with ten rows of each class, to tell a gap from luck."""
     areas = curves.roc_area_with_error(read_usable(spark, data_dir), RUN, LABEL, SCORE)
     large_enough = F.least("positives", "negatives") >= LEAST_CLASS_SIZE_FOR_ERROR
-    return areas.where(large_enough).withColumnsRenamed(_CLASS_COUNTS)
+    return areas.where(large_enough).withColumnsRenamed(CLASS_COUNTS)
 
 
 def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from gridcast.models.classifier import feature_array
 from gridcast.operators.encoding import CODES_SCHEMA, NO_CODE, apply_codes, fit_codes
 from gridcast.operators.sizing import gather
-from gridcast.plans.entries import ENTRY, clean_entries, has_all_features, with_constructor, with_qualifying
+from gridcast.plans.entries import (
+    ENTRY,
+    clean_entries,
+    has_all_features,
+    newest_season,
+    with_constructor,
+    with_qualifying,
+)
 from gridcast.scratch import materialize, scratch_dir
 from gridcast.sources.tables import RacingTables
 from gridcast.sources.upserts import UpsertTable
@@ -131,7 +138,7 @@ def nationality_codes(spark: SparkSession, data_dir: str, output_dir: str | None
 def encode_with_saved_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode the newest season with dictionaries saved from the earlier ones, flagging unseen values."""
     entries = entries_with_nationalities(RacingTables.read(spark, data_dir))
-    newest = F.lit(entries.agg(F.max("race_year")).first()[0])
+    newest = F.lit(newest_season(entries))
     earlier = entries.where(F.col("race_year") < newest)
     codes = saved_codes(spark, output_dir or scratch_dir(spark, "codes"), earlier)
     unseen_driver, unseen_team = (

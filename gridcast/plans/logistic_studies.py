@@ -11,6 +11,7 @@ from gridcast.models.logistic_family import LogisticFamily, LogisticFit, Variant
 from gridcast.operators.classification import roc_area
 from gridcast.operators.reshape import as_rows
 from gridcast.operators.sampling import stratified_folds
+from gridcast.plans.entries import newest_season
 from gridcast.plans.features import FEATURES, StoredModelRows
 from gridcast.plans.scores import LABEL, SCORE, with_prediction
 from gridcast.sources.literals import literal_frame
@@ -22,8 +23,8 @@ FOLDS = 5
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the final model on all model rows to convergence, and report its coefficients."""
-    seasons = _by_season(_stored_model_rows(spark, data_dir))
-    [fit] = seasons.fit([Variant(seasons.segments)])
+    family = _family(_stored_model_rows(spark, data_dir), segment=F.lit(0))
+    [fit] = family.fit([Variant(family.segments)])
     terms = zip([*FEATURES, "intercept"], fit.coefficients, strict=True)
     rows = [(term, coefficient, fit.objective, fit.iterations) for term, coefficient in terms]
     return literal_frame(spark, rows, "term string, coefficient double, objective double, iterations int")
@@ -32,8 +33,9 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def regularization_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the earlier seasons at five penalty strengths and judge each on the newest one, to choose C."""
     rows = _stored_model_rows(spark, data_dir)
-    seasons = _by_season(rows)
-    fits = seasons.fit([Variant(seasons.segments[:-1], c) for c in SWEPT_C_VALUES])
+    newest = F.lit(newest_season(rows))
+    family = _family(rows.where(F.col("race_year") < newest), segment=F.lit(0))
+    fits = family.fit([Variant(family.segments, c) for c in SWEPT_C_VALUES])
     candidates = [
         {
             "c_value": c,
@@ -42,14 +44,14 @@ def regularization_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         for c, fit in zip(SWEPT_C_VALUES, fits, strict=True)
     ]
-    scored = rows.where(F.col("race_year") == seasons.segments[-1]).select("winner", as_rows(candidates))
+    scored = rows.where(F.col("race_year") == newest).select("winner", as_rows(candidates))
     return _held_out_quality(scored, ["c_value", "objective"]).drop("test_rows")
 
 
 def cross_validated_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every model row with the model of the four stratified folds that it is not in."""
     rows = stratified_folds(_stored_model_rows(spark, data_dir), "winner", "result_id", FOLDS)
-    family = LogisticFamily(rows, FEATURES, "winner", F.col("fold"))
+    family = _family(rows, segment=F.col("fold"))
     fits = family.fit([Variant(set(family.segments) - {fold}) for fold in family.segments])
     log_odds = _log_odds_by("fold", dict(zip(family.segments, fits, strict=True)))
     scored = with_prediction(rows.withColumn(SCORE, sigmoid(log_odds)))
@@ -59,7 +61,7 @@ def cross_validated_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay yearly retraining: test each season on a model of all earlier ones, never of a later race."""
     rows = _stored_model_rows(spark, data_dir)
-    seasons = _by_season(rows)
+    seasons = _family(rows, segment=F.col("race_year"))
     histories = {year: seasons.segments[:index] for index, year in enumerate(seasons.segments)}
     years = [year for year, history in histories.items() if all(seasons.class_sizes(history).values())]
     fits = dict(zip(years, seasons.fit([Variant(histories[year]) for year in years]), strict=True))
@@ -74,8 +76,8 @@ def _stored_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return StoredModelRows.of(RacingTables.read(spark, data_dir)).rows
 
 
-def _by_season(rows: DataFrame) -> LogisticFamily:
-    return LogisticFamily(rows, FEATURES, "winner", F.col("race_year"))
+def _family(rows: DataFrame, segment: Column) -> LogisticFamily:
+    return LogisticFamily(rows, FEATURES, "winner", segment)
 
 
 def _choose(segment: str, choices: Mapping[int, Column], type_name: str) -> Column:

@@ -11,6 +11,8 @@ LABEL = "actual_winner"
 SCORE = "predicted_proba"
 # Of several scores for one entry, the one that is greatest in these columns is the newest.
 SCORE_ORDER = ["scored_at", "run_id", SCORE]
+# What reports call the class counts of the operators.
+CLASS_COUNTS = {"positives": "winners", "negatives": "non_winners"}
 
 
 def is_usable() -> Column:

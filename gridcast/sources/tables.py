@@ -51,8 +51,9 @@ def stream_table(
     """Read a table as a stream that also picks up the files added to it later."""
     # A file stream takes folders and patterns only; as a pattern, the name matches a single file too.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    # By default a file that arrives with a date over a week older than the newest one would be skipped.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
 
 
 class RacingTables(NamedTuple):

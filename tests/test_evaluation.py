@@ -8,7 +8,7 @@ import pytest
 
 from gridcast.models.recalibration import fit_recalibration
 from gridcast.operators import classification, curves
-from gridcast.plans import entries_sql, evaluation, evaluation_sql, profiles
+from gridcast.plans import diagnostics, diagnostics_sql, entries_sql, evaluation, evaluation_sql, profiles
 from gridcast.plans.scores import LABEL, SCORE, read_usable
 from gridcast.sources.literals import literal_frame
 from tests.awkward_tables import write_tables
@@ -104,6 +104,28 @@ def test_standard_error_needs_ten_rows_per_class_and_can_be_zero(spark, hard_dir
     assert errors["spread"] == pytest.approx(errors["crowded"]) and 0.005 < errors["spread"] < 0.01
 
 
+def test_gap_between_the_models_matches_all_pairs(spark, awkward_dir, both_plans):
+    entries = sql_frame(
+        awkward_dir,
+        f"""
+        FROM ({diagnostics_sql.NEWEST_OF_BOTH_MODELS})
+        JOIN ({diagnostics_sql.CURRENT_OUTCOMES}) USING (race_id, driver_id)
+        JOIN races USING (race_id)
+        """,
+    )
+    expected = []
+    with_both_classes = entries.groupby("race_year").filter(lambda rows: rows.current_winner.nunique() == 2)
+    for year, season in with_both_classes.groupby("race_year"):
+        logistic = pair_outcomes(season.current_winner, season.logistic_proba)
+        forest = pair_outcomes(season.current_winner, season.forest_proba)
+        gaps = forest - logistic
+        variance = sum(means.var(ddof=1) / len(means) for means in (gaps.mean(axis=0), gaps.mean(axis=1)))
+        figures = map(float, [logistic.mean(), forest.mean(), gaps.mean(), np.sqrt(variance)])
+        expected.append((int(year), *gaps.shape, *figures))
+    assert 0 < len(expected) < entries.race_year.nunique()
+    assert_same_rows(diagnostics.model_gap_by_season(spark, awkward_dir).collect(), expected)
+
+
 def test_approximate_area_is_close_however_the_scores_lie(spark, hard_dir):
     estimated = to_pandas(evaluation.approx_roc_auc(spark, hard_dir)).set_index("run_id").sort_index()
     exact = sql_frame(hard_dir, evaluation_sql.ROC_AUC).set_index("run_id").sort_index()

@@ -76,6 +76,20 @@ def test_files_that_outlived_the_catalog_are_taken_up_again(spark, schema):
     assert schema.read("t").count() == 0
 
 
+def test_a_reset_never_drops_someone_elses_managed_table(spark, schema):
+    spark.range(3).write.saveAsTable(schema.qualified("t"))
+    with pytest.raises(ValueError, match="managed table"):
+        schema.reset("t", "other string")
+    assert schema.read("t").count() == 3
+
+
+def test_tables_in_another_file_format(spark, schema):
+    orc = CatalogSchema(spark, f"spark_catalog.{schema.name}", "orc")
+    orc.reset("t", "id int")
+    orc.append("t", spark.range(3))
+    assert orc.read("t").count() == 3 and all(file.endswith(".orc") for file in orc.read("t").inputFiles())
+
+
 def test_a_value_that_does_not_fit_the_table_is_an_error(spark, schema):
     schema.reset("t", "id int")
     with pytest.raises(Exception, match="CAST_OVERFLOW"):
