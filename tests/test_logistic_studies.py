@@ -79,9 +79,10 @@ def test_backtest(outcomes, rows):
         assert figures == pytest.approx(expected, rel=1e-7)
 
 
-def test_a_huge_id_and_a_constant_feature_do_not_stall_the_search(spark):
+@pytest.mark.parametrize("huge", [9 * 10**9, 2**62, -(2**62)])
+def test_a_huge_id_and_a_constant_feature_do_not_stall_the_search(spark, huge):
     rows = spark.range(400).selectExpr(
-        "if(id = 399, 9000000000, id) AS team", "2020 AS year", "int(hash(id) % 90 > id - 50) AS label"
+        f"if(id = 399, {huge}, id) AS team", "2020 AS year", "int(hash(id) % 90 > id - 50) AS label"
     )
     [fit] = LogisticFamily(rows, ["team", "year"], "label", F.lit(0)).fit([Variant([0])])
     table = np.array(rows.collect())
