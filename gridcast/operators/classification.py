@@ -107,6 +107,9 @@ def approximate_roc_area(
     )
     stand_ins = f"transform(sequence(0, kept - 1), i -> quantiles[int((i + 0.5D) * {points} / kept)])"
     summary = sketches.select(*keys, label, "size", F.posexplode(F.expr(stand_ins)).alias("place", score))
+    if keys:
+        # No group has more than twice `points` rows left, so one shuffle serves all the remaining steps.
+        summary = summary.repartition(*keys)
     sizes = {
         "all_positives": F.expr(f"sum(if(`{label}` = 1 AND place = 0, size, 0))"),
         "all_negatives": F.expr(f"sum(if(`{label}` = 0 AND place = 0, size, 0))"),

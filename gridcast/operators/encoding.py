@@ -1,9 +1,9 @@
 """Dictionaries that turn text categories into integer codes."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridcast.functions.numbers import flag
@@ -48,8 +48,14 @@ def apply_codes(
     if len(head) > small_size:
         joined = lookup(rows, dictionary.toDF(column, "_code"), [column]).select(*rows.columns, "_code")
         return joined.withColumn(output, F.coalesce("_code", F.lit(NO_CODE))).drop("_code")
-    constant = F.from_json(F.lit(json.dumps(dict(head))), "map<string, int>")
-    return rows.withColumn(output, F.coalesce(F.try_element_at(constant, column), F.lit(NO_CODE)))
+    return rows.withColumn(output, F.coalesce(F.try_element_at(_constant_map(head), column), F.lit(NO_CODE)))
+
+
+def _constant_map(entries: Sequence[Row]) -> Column:
+    """As one JSON text the entries reach the JVM in a single call, and Spark folds them into a constant."""
+    text = F.lit(json.dumps([entry.asDict() for entry in entries]))
+    parsed = F.from_json(text, "array<struct<category: string, code: int>>", {"mode": "FAILFAST"})
+    return F.map_from_entries(parsed)
 
 
 def _number_on_cluster(counts: DataFrame) -> DataFrame:

@@ -36,6 +36,13 @@ def lookup_aggregate(rows: DataFrame, table: DataFrame, keys: Sequence[str], how
     return _join_on(rows, table, keys, how, ["{ours} = {theirs}", "isnull({ours}) = isnull({theirs})"])
 
 
+def narrow_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """When a few rows are to be looked up in a large table, drop the rest of it before it is shuffled."""
+    if rows.isStreaming or reads_little(table) or not reads_little(rows):
+        return table
+    return table.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+
+
 def _join_on(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, conditions: Sequence[str]
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridcast.models.classifier import feature_array
 from gridcast.operators.encoding import CODES_SCHEMA, NO_CODE, apply_codes, fit_codes
+from gridcast.operators.joins import narrow_to
 from gridcast.operators.sizing import gather
 from gridcast.plans.entries import (
     ENTRY,
@@ -47,7 +48,7 @@ _KINDS = ("driver", "constructor")
 
 
 def entries_with_nationalities(tables: RacingTables) -> DataFrame:
-    """The clean entries with both nationalities still as text."""
+    """The clean entries with the nationalities that the driver and team tables hold."""
     return with_constructor(clean_entries(tables), tables.constructors)
 
 
@@ -91,8 +92,8 @@ def build_features(tables: RacingTables, codes: DataFrame | None = None) -> Data
     entries = entries_with_nationalities(encoded).withColumns(
         {f"{kind}_nat_code": F.coalesce(f"{kind}_nationality", F.lit(NO_CODE)) for kind in _KINDS}
     )
-    qualified = with_qualifying_marker(with_qualifying(entries, tables.qualifying))
-    return qualified.select(*_COLUMNS)
+    qualifying = narrow_to(tables.qualifying, tables.results, ENTRY)
+    return with_qualifying_marker(with_qualifying(entries, qualifying)).select(*_COLUMNS)
 
 
 def model_rows(tables: RacingTables, codes: DataFrame | None = None) -> DataFrame:

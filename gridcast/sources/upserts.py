@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from gridcast.operators.ranking import latest_per_key
 from gridcast.operators.reshape import conform
-from gridcast.operators.sizing import reads_little
+from gridcast.operators.sizing import reads_little, source_bytes
 from gridcast.sources.files import exists, list_names
 from gridcast.sources.literals import literal_frame
 
 # A snapshot holds the whole table; a rollup holds all the changes since the last snapshot.
 _SNAPSHOT, _ROLLUP, _CHANGES = "snapshot", "rollup", "changes"
 _LOAD_FOLDER = re.compile(rf"(?P<number>\d{{10}})-(?P<kind>{_SNAPSHOT}|{_ROLLUP}|{_CHANGES})")
+_SHARE_WORTH_A_SNAPSHOT = 0.25
 
 
 @dataclass(frozen=True)
@@ -53,9 +54,7 @@ class UpsertTable:
         """
         kind = _CHANGES if self.exists() else _SNAPSHOT
         stored = self._write(rows if unique_keys else self._latest(rows), kind)
-        _, changes = self._live_loads()
-        if len(changes) >= self.loads_per_rollup:
-            self._write(self._latest(self._scan(changes)), _ROLLUP)
+        self._keep_loads_few()
         return stored
 
     def compact(self) -> None:
@@ -77,6 +76,17 @@ class UpsertTable:
         untouched = snapshot.join(changed_keys, keys, "left_anti")
         return untouched.unionByName(self._latest(contested)).select(*changes.columns)
 
+    def _keep_loads_few(self) -> None:
+        """Merge the changes now and then, and into the snapshot only once they are worth rewriting it for."""
+        snapshot_paths, change_paths = self._live_loads()
+        if len(change_paths) < self.loads_per_rollup:
+            return
+        changes = self._scan(change_paths)
+        if source_bytes(changes) >= _SHARE_WORTH_A_SNAPSHOT * source_bytes(self._scan(snapshot_paths)):
+            self.compact()
+        else:
+            self._write(self._latest(changes), _ROLLUP)
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         if not self.version:
             return rows.dropDuplicates(list(self.keys))

@@ -25,7 +25,7 @@ _RACES = [*range(1, 16), BIG]
 _DRIVERS = [*range(1, 25), BIG]
 _TEAMS = [1, 2, 3, 4, 5, 2**33]
 _RUNS = [f"run{number:02d}" for number in range(60)]
-_TEXTS = [None, "", " ", "Avel", "avel", "Avel ", 'a, "b"', "é", "é", "～", "\U0001f3c1"]
+_TEXTS = [None, "", " ", "Avel", "avel", "Avel ", 'a, "b"', "\u00e9", "e\u0301", "\uff5e", "\U0001f3c1"]
 _GOOD_DATES = ["1985-12-31", "1990-01-01", "2000-02-29"]
 _BAD_DATES = [None, "", "1985-1-7", "1985", " 1990-01-01", "1990-01-01\n", "1999-02-29", "1990-01-01 00:00"]
 _MOMENTS = [
@@ -37,7 +37,7 @@ _MOMENTS = [
 ]
 _METRIC_KEYS = ["accuracy", "precision", "recall", "f1", "roc_auc", "roc_auc", "ROC_AUC", "model"]
 _METRIC_VALUES = [None, NAN, INFINITY, -INFINITY, 0.0, 0.5, 0.50004, 0.50001, 0.8125, 0.00015, 0.1875, 1.0]
-_BAD_NUMBERS = ["ten", " 1", "+1", "1e3", "1.", ".5", "2147483648", "9" * 20, "9" * 400, "١", "1.5", "-"]
+_BAD_NUMBERS = ["ten", " 1", "+1", "1e3", "1.", ".5", "2147483648", "9" * 20, "9" * 400, "\u0661", "1.5", "-"]
 _GOOD_NUMBERS = ["1", "2", "3", "-1", "0", "007", '"2"', r"\N", r'"\N"', "", '""']
 _REMARKS = [r"\N", "", " plain ", '"a, b"', '"say ""hi"""', '""""', '"' + 'x"",' * 5_000 + '"']
 _BAD_REMARKS = ['"open', 'a"b', '"a"b', "a,b", '"a" ']

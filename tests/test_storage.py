@@ -1,5 +1,6 @@
 """CSV files, catalog tables, upsert tables and scratch folders."""
 
+import itertools
 from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
@@ -7,6 +8,7 @@ from uuid import uuid4
 import pytest
 
 from gridcast import scratch
+from gridcast.operators.row_blocks import RowBlocks
 from gridcast.session import settings
 from gridcast.sources.catalog import CatalogSchema
 from gridcast.sources.csv_files import read_csv, write_csv
@@ -18,7 +20,8 @@ VERSIONED = "id int, version int, text string"
 
 
 def test_text_survives_a_csv_round_trip(spark, tmp_path):
-    texts = [" padded ", 'say "hi", twice', "back\\", "two\nlines", "cr\rlf\r\n", "#1", "é", '"', "text"]
+    texts = [" padded ", 'say "hi", twice', "back\\", "two\nlines", "cr\rlf\r\n", "#1", "e\u0301", "text"]
+    texts += map("".join, itertools.product(' ,"\\\r\n\t\0\ufeffx', repeat=3))
     rows = [(2**62 + n, n / 4, text, " 1985-01-07") for n, text in enumerate(texts)]
     missing = [(None, None, None, None), (1, None, "", r"\N")]
     frame = literal_frame(spark, rows + missing, "id bigint, points double, text string, dob string")
@@ -96,22 +99,24 @@ def test_a_value_that_does_not_fit_the_table_is_an_error(spark, schema):
         schema.append("t", spark.range(2**40, 2**40 + 1))
 
 
-def test_the_greatest_version_wins_through_rollups_and_compaction(spark, tmp_path):
+@pytest.mark.parametrize(("seed_rows", "folders_read"), [(4, 2), (20_000, 3)], ids=["compacted", "rolled up"])
+def test_the_greatest_version_wins_as_loads_are_merged(spark, tmp_path, seed_rows, folders_read):
     table = UpsertTable(spark, str(tmp_path), VERSIONED, ["id"], ["version"], loads_per_rollup=3)
     assert not table.exists() and table.read().collect() == []
-    table.seed(literal_frame(spark, [(1, None, "seed"), (2, 9, "newer"), (3, None, "untouched")], VERSIONED))
-    table.seed(literal_frame(spark, [(8, None, "second seed")], VERSIONED))
+    table.seed(spark.range(seed_rows).selectExpr("id", "if(id = 2, 9, NULL) AS version", "'seed' AS text"))
+    table.seed(literal_frame(spark, [(-8, None, "second seed")], VERSIONED))
     loads = [
         [(1, 5, None), (1, 4, "older")],
-        [(2, 1, "late"), (4, 1, "new")],
+        [(2, 1, "late"), (-1, 1, "new")],
         [(1, 2, "late")],
-        [(4, 2, "last")],
+        [(-1, 2, "last")],
     ]
     for load in loads:
         table.upsert(literal_frame(spark, load, VERSIONED))
-    expected = [(1, 5, None), (2, 9, "newer"), (3, None, "untouched"), (4, 2, "last")]
+    untouched = [(key, None, "seed") for key in range(seed_rows) if key not in (1, 2)]
+    expected = [(-1, 2, "last"), (1, 5, None), (2, 9, "seed"), *untouched]
     assert_same_rows(table.read().collect(), expected)
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == folders_read
     table.compact()
     assert_same_rows(table.read().collect(), expected)
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
@@ -138,6 +143,19 @@ def test_an_interrupted_load_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert table.read().collect() == [(1, 1, "first")]
 
 
+def test_lost_blocks_are_rebuilt_and_all_are_freed_at_the_end(spark):
+    def cached_ids():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before = cached_ids()
+    with RowBlocks(spark.range(30_000).selectExpr("id", "1 AS one")) as blocks:
+        for _ in range(2):
+            assert blocks.sum(lambda block: block.sum(axis=1), (2,)).tolist() == [sum(range(30_000)), 30_000]
+            [held] = cached_ids() - before
+            spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(held, True)
+    assert cached_ids() <= before
+
+
 def test_scratch_rows_go_to_the_shared_folder(spark):
     [file] = scratch.materialize(spark.range(3).coalesce(1)).inputFiles()
     assert f"{scratch.shared_folder(spark)}/gridcast-" in file
