@@ -48,7 +48,7 @@ _KINDS = ("driver", "constructor")
 
 
 def entries_with_nationalities(tables: RacingTables) -> DataFrame:
-    """The clean entries with the nationalities that the driver and team tables hold."""
+    """The clean entries with the nationalities from `tables.drivers` and `tables.constructors`."""
     return with_constructor(clean_entries(tables), tables.constructors)
 
 
