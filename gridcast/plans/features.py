@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridcast.models.classifier import feature_array
 from gridcast.operators.encoding import CODES_SCHEMA, NO_CODE, apply_codes, fit_codes
 from gridcast.operators.joins import narrow_to
-from gridcast.operators.sizing import gather
+from gridcast.operators.sizing import gather, reads_little
 from gridcast.plans.entries import (
     ENTRY,
     clean_entries,
@@ -77,14 +77,12 @@ def saved_codes(spark: SparkSession, path: str, entries: DataFrame) -> DataFrame
     return table.read()
 
 
-def build_features(tables: RacingTables, codes: DataFrame | None = None) -> DataFrame:
-    """Ids, features and label of each clean entry, using the given codes or else freshly fitted ones.
+def build_features(tables: RacingTables, codes: DataFrame) -> DataFrame:
+    """Ids, features and label of each clean entry under the given codes.
 
-    With given codes each result is handled on its own, so `tables.results` may be a stream.
+    Each result is handled on its own, so `tables.results` may be a stream.
     """
-    if codes is None:
-        codes = fit_nationality_codes(entries_with_nationalities(tables))
-    # Encoding the drivers and teams first keeps text out of the joins, and looks each value up only once.
+    # Encoding drivers and teams first keeps text out of the joins, and looks each value up only once.
     encoded = tables._replace(
         drivers=apply_codes(tables.drivers, codes, "driver", "nationality", "nationality"),
         constructors=apply_codes(tables.constructors, codes, "constructor", "nationality", "nationality"),
@@ -96,36 +94,44 @@ def build_features(tables: RacingTables, codes: DataFrame | None = None) -> Data
     return with_qualifying_marker(with_qualifying(entries, qualifying)).select(*_COLUMNS)
 
 
-def model_rows(tables: RacingTables, codes: DataFrame | None = None) -> DataFrame:
-    """The rows of `build_features` that a model can take: those without a null feature."""
-    return build_features(tables, codes).where(has_all_features())
+def model_rows(features: DataFrame) -> DataFrame:
+    """The feature rows that a model can take: those without a null feature."""
+    return features.where(has_all_features())
 
 
-class StoredModelRows(NamedTuple):
-    """Model rows that are cheap to read many times, and the codes that were fitted for them."""
+class StoredFeatures(NamedTuple):
+    """Feature rows that are cheap to read many times, and the codes that were fitted for them."""
 
-    rows: DataFrame
+    features: DataFrame
     codes: DataFrame
 
     @classmethod
-    def of(cls, tables: RacingTables) -> StoredModelRows:
+    def of(cls, tables: RacingTables) -> StoredFeatures:
         """Join the tables once. The codes are fitted on the stored outcome, not by a second set of joins."""
         entries = with_qualifying(entries_with_nationalities(tables), tables.qualifying)
         unencoded = [name.replace("_nat_code", "_nationality") for name in _COLUMNS]
         stored = materialize(with_qualifying_marker(entries).select(*unencoded))
         codes = fit_nationality_codes(stored)
-        return cls(with_nationality_codes(stored, codes).select(*_COLUMNS).where(has_all_features()), codes)
+        return cls(with_nationality_codes(stored, codes).select(*_COLUMNS), codes)
+
+
+def stored_model_rows(tables: RacingTables) -> DataFrame:
+    """The model rows, for jobs that read them several times and do not need the codes."""
+    return model_rows(StoredFeatures.of(tables).features)
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join, label, clean and encode the results into the table that both models learn from."""
-    return build_features(RacingTables.read(spark, data_dir))
+    tables = RacingTables.read(spark, data_dir)
+    if _joins_shuffle(tables):
+        return StoredFeatures.of(tables).features
+    return build_features(tables, fit_nationality_codes(entries_with_nationalities(tables)))
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model row's nine features as one array of doubles, beside its ids and label."""
     features = feature_array(FEATURES).alias("features")
-    rows = model_rows(RacingTables.read(spark, data_dir))
+    rows = model_rows(feature_table(spark, data_dir))
     return rows.select("result_id", *ENTRY, "constructor_id", features, "winner")
 
 
@@ -138,7 +144,11 @@ def nationality_codes(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def encode_with_saved_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode the newest season with dictionaries saved from the earlier ones, flagging unseen values."""
-    entries = entries_with_nationalities(RacingTables.read(spark, data_dir))
+    tables = RacingTables.read(spark, data_dir)
+    nationalities = [f"{kind}_nationality" for kind in _KINDS]
+    entries = entries_with_nationalities(tables).select("result_id", "race_year", *nationalities)
+    if _joins_shuffle(tables):
+        entries = materialize(entries)
     newest = F.lit(newest_season(entries))
     earlier = entries.where(F.col("race_year") < newest)
     codes = saved_codes(spark, output_dir or scratch_dir(spark, "codes"), earlier)
@@ -148,3 +158,8 @@ def encode_with_saved_codes(spark: SparkSession, data_dir: str, output_dir: str
     has_unseen = (unseen_driver | unseen_team).alias("has_unseen")
     encoded = with_nationality_codes(entries.where(F.col("race_year") == newest), codes)
     return encoded.select("result_id", "driver_nat_code", "constructor_nat_code", has_unseen)
+
+
+def _joins_shuffle(tables: RacingTables) -> bool:
+    """Whether joining shuffles the results, which makes storing the outcome cheaper than joining again."""
+    return not (reads_little(tables.races) and reads_little(tables.drivers))

@@ -12,7 +12,7 @@ from gridcast.operators.classification import roc_area
 from gridcast.operators.reshape import as_rows
 from gridcast.operators.sampling import stratified_folds
 from gridcast.plans.entries import newest_season
-from gridcast.plans.features import FEATURES, StoredModelRows
+from gridcast.plans.features import FEATURES, stored_model_rows
 from gridcast.plans.scores import LABEL, SCORE, with_prediction
 from gridcast.sources.literals import literal_frame
 from gridcast.sources.tables import RacingTables
@@ -23,7 +23,7 @@ FOLDS = 5
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the final model on all model rows to convergence, and report its coefficients."""
-    family = _family(_stored_model_rows(spark, data_dir), segment=F.lit(0))
+    family = _family(stored_model_rows(RacingTables.read(spark, data_dir)), segment=F.lit(0))
     [fit] = family.fit([Variant(family.segments)])
     terms = zip([*FEATURES, "intercept"], fit.coefficients, strict=True)
     rows = [(term, coefficient, fit.objective, fit.iterations) for term, coefficient in terms]
@@ -32,7 +32,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regularization_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the earlier seasons at five penalty strengths and judge each on the newest one, to choose C."""
-    rows = _stored_model_rows(spark, data_dir)
+    rows = stored_model_rows(RacingTables.read(spark, data_dir))
     newest = F.lit(newest_season(rows))
     family = _family(rows.where(F.col("race_year") < newest), segment=F.lit(0))
     fits = family.fit([Variant(family.segments, c) for c in SWEPT_C_VALUES])
@@ -50,7 +50,8 @@ def regularization_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every model row with the model of the four stratified folds that it is not in."""
-    rows = stratified_folds(_stored_model_rows(spark, data_dir), "winner", "result_id", FOLDS)
+    tables = RacingTables.read(spark, data_dir)
+    rows = stratified_folds(stored_model_rows(tables), "winner", "result_id", FOLDS)
     family = _family(rows, segment=F.col("fold"))
     fits = family.fit([Variant(set(family.segments) - {fold}) for fold in family.segments])
     log_odds = _log_odds_by("fold", dict(zip(family.segments, fits, strict=True)))
@@ -60,7 +61,7 @@ def cross_validated_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay yearly retraining: test each season on a model of all earlier ones, never of a later race."""
-    rows = _stored_model_rows(spark, data_dir)
+    rows = stored_model_rows(RacingTables.read(spark, data_dir))
     seasons = _family(rows, segment=F.col("race_year"))
     histories = {year: seasons.segments[:index] for index, year in enumerate(seasons.segments)}
     years = [year for year, history in histories.items() if all(seasons.class_sizes(history).values())]
@@ -72,10 +73,6 @@ def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _held_out_quality(scored, ["race_year", "train_rows"])
 
 
-def _stored_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return StoredModelRows.of(RacingTables.read(spark, data_dir)).rows
-
-
 def _family(rows: DataFrame, segment: Column) -> LogisticFamily:
     return LogisticFamily(rows, FEATURES, "winner", segment)
 

@@ -46,6 +46,13 @@ class RunStore:
     spark: SparkSession
     root: str
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> RunStore:
+        """A store to report on. A mistyped root is a FileNotFoundError, not a store without runs."""
+        if not exists(spark, root):
+            raise FileNotFoundError(f"There is no run store at {root}")
+        return cls(spark, root)
+
     def read(self, table: str) -> DataFrame:
         """One of the store's tables as it is now; empty if nothing was written to it yet."""
         path = f"{self.root}/{table}.parquet"

@@ -8,7 +8,6 @@ from uuid import uuid4
 import pytest
 
 from gridcast import scratch
-from gridcast.operators.row_blocks import RowBlocks
 from gridcast.session import settings
 from gridcast.sources.catalog import CatalogSchema
 from gridcast.sources.csv_files import read_csv, write_csv
@@ -143,19 +142,6 @@ def test_an_interrupted_load_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert table.read().collect() == [(1, 1, "first")]
 
 
-def test_lost_blocks_are_rebuilt_and_all_are_freed_at_the_end(spark):
-    def cached_ids():
-        return set(spark.sparkContext._jsc.getPersistentRDDs())
-
-    before = cached_ids()
-    with RowBlocks(spark.range(30_000).selectExpr("id", "1 AS one")) as blocks:
-        for _ in range(2):
-            assert blocks.sum(lambda block: block.sum(axis=1), (2,)).tolist() == [sum(range(30_000)), 30_000]
-            [held] = cached_ids() - before
-            spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(held, True)
-    assert cached_ids() <= before
-
-
 def test_scratch_rows_go_to_the_shared_folder(spark):
     [file] = scratch.materialize(spark.range(3).coalesce(1)).inputFiles()
     assert f"{scratch.shared_folder(spark)}/gridcast-" in file

@@ -1,12 +1,21 @@
 """Tracked runs fit the stated models, and what they record describes the rows that they return."""
 
+from functools import partial
+
 import numpy as np
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    LinearSVC,
+    LogisticRegression,
+    MultilayerPerceptronClassifier,
+    NaiveBayes,
+)
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from gridcast.models import recipes
+from gridcast.models.classifier import FittedClassifier
 from gridcast.plans import entries_sql, run_reports, splits, training
 from gridcast.plans.features import FEATURES
 from gridcast.sources.tables import RacingTables
@@ -148,6 +157,29 @@ def test_a_forest_does_not_depend_on_the_layout_of_its_rows(split):
     assert first.feature_importances() == second.feature_importances()
 
 
+@pytest.mark.parametrize(
+    "classifier",
+    [
+        DecisionTreeClassifier,
+        partial(NaiveBayes, modelType="gaussian"),
+        partial(LogisticRegression, family="multinomial", maxIter=3),
+        partial(MultilayerPerceptronClassifier, layers=[len(FEATURES), 2], maxIter=3),
+    ],
+    ids=["tree", "bayes", "multinomial", "unweighted network"],
+)
+def test_other_classifiers_score_the_same_after_loading(spark, split, tmp_path, classifier):
+    fitted = training.fit_winner_model(recipes.custom(classifier(), "Other", "other", {}), split.train)
+    fitted.save(spark, str(tmp_path))
+    loaded = FittedClassifier.load(spark, str(tmp_path))
+    before, after = (by_result(model.score(split.test, "result_id", "p")).p for model in (fitted, loaded))
+    assert before.between(0, 1).all() and before.equals(after)
+
+
+def test_an_unconverged_logistic_fit_is_reported(split, caplog):
+    training.fit_winner_model(recipes.logistic_regression(max_iter=2), split.train)
+    assert "without converging" in caplog.text
+
+
 def test_a_failed_fit_is_recorded_and_raised(store, split):
     recipe = recipes.custom(DecisionTreeClassifier(maxDepth=99), "Tree", "too deep", {"max_depth": 99})
     with pytest.raises(Exception, match="maxDepth"):
