@@ -45,6 +45,11 @@ def confusion_matrix(
     scored: DataFrame, keys: Sequence[str], label: str, score: str, class_names: Sequence[str]
 ) -> DataFrame:
     """Four cells per group, empty ones included: `actual`, `predicted`, their names, and `cnt`."""
+    return as_confusion_cells(_confusion_totals(scored, keys, label, score), keys, class_names)
+
+
+def as_confusion_cells(totals: DataFrame, keys: Sequence[str], class_names: Sequence[str]) -> DataFrame:
+    """Turn each group's row of `tp`, `fp`, `fn` and `tn` into the rows of `confusion_matrix`."""
     cells = [
         {
             "actual": actual,
@@ -55,7 +60,7 @@ def confusion_matrix(
         }
         for count, (actual, predicted) in CONFUSION_CELLS.items()
     ]
-    return _confusion_totals(scored, keys, label, score).select(*keys, as_rows(cells))
+    return totals.select(*keys, as_rows(cells))
 
 
 def score_counts(

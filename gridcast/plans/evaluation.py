@@ -13,21 +13,13 @@ from gridcast.operators import classification, curves
 from gridcast.operators.comparison import best_of, side_by_side
 from gridcast.operators.joins import lookup
 from gridcast.operators.profiling import approximate_percentiles
-from gridcast.plans.scores import CLASS_COUNTS, LABEL, RUN, SCORE, read_usable
+from gridcast.plans.scores import CLASS_COLUMNS, CLASS_COUNTS, CLASS_NAMES, LABEL, RUN, SCORE, read_usable
 from gridcast.sources.tables import read_table
 
-# What reports call class 0 and class 1.
-CLASS_NAMES = ("Not Winner", "Winner")
 SCORE_PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 LEAST_CLASS_SIZE_FOR_ERROR = 10
 
 
-def winner_confusion(scored: DataFrame) -> DataFrame:
-    """The four named confusion cells of each run."""
-    cells = classification.confusion_matrix(scored, RUN, LABEL, SCORE, CLASS_NAMES)
-    return cells.withColumnsRenamed({"actual": LABEL, "predicted": "predicted_winner"})
-
-
 def comparison_table(values: DataFrame, models: Sequence[str]) -> DataFrame:
     """The five metrics in order, with a rounded column per model and the `better_model` before rounding."""
     rounded = [round_half_even(F.col(name)).alias(name) for name in models]
@@ -37,7 +29,8 @@ def comparison_table(values: DataFrame, models: Sequence[str]) -> DataFrame:
 
 def confusion_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each run's rows by actual and predicted class: the data behind a confusion heatmap."""
-    return winner_confusion(read_usable(spark, data_dir))
+    cells = classification.confusion_matrix(read_usable(spark, data_dir), RUN, LABEL, SCORE, CLASS_NAMES)
+    return cells.withColumnsRenamed(CLASS_COLUMNS)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

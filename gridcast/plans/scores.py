@@ -11,7 +11,9 @@ LABEL = "actual_winner"
 SCORE = "predicted_proba"
 # Of several scores for one entry, the one that is greatest in these columns is the newest.
 SCORE_ORDER = ["scored_at", "run_id", SCORE]
-# What reports call the class counts of the operators.
+# What reports call class 0 and class 1, and the operators' columns of classes and class counts.
+CLASS_NAMES = ("Not Winner", "Winner")
+CLASS_COLUMNS = {"actual": LABEL, "predicted": "predicted_winner"}
 CLASS_COUNTS = {"positives": "winners", "negatives": "non_winners"}
 
 

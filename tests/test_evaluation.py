@@ -188,3 +188,20 @@ def test_corrected_probabilities(spark, hard_dir, hard_runs, corrections):
     for run, (_, log_odds, exact) in corrections.items():
         found = np.sort(corrected.get_group(run).calibrated_proba)
         np.testing.assert_allclose(found, np.sort(exact.probability(log_odds)), atol=1e-7)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        evaluation.approx_roc_auc,
+        evaluation.approx_score_quantiles,
+        evaluation.auc_standard_error,
+        evaluation.compact_roc_points,
+        evaluation.recalibrated_predictions,
+        diagnostics.model_gap_by_season,
+        profiles.approx_feature_profile,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_empty_tables_give_no_rows(spark, tmp_path, job):
+    assert job(spark, write_tables(tmp_path)).collect() == []

@@ -13,6 +13,7 @@ from gridcast.plans.logistic_studies import (
     regularization_sweep,
     season_backtest,
 )
+from tests.awkward_tables import write_tables
 from tests.support import ExactLogistic, brute_force_auc, run_jobs, sql_frame
 
 COLUMNS = list(FEATURES)
@@ -95,3 +96,11 @@ def test_a_missing_class_is_an_error(spark):
     family = LogisticFamily(rows, ["id"], "label", F.expr("int(id > 4)"))
     with pytest.raises(ValueError, match="Class 1"):
         family.fit([Variant([0])])
+
+
+def test_without_rows_there_is_nothing_to_replay_or_fit(spark, tmp_path):
+    empty_dir = write_tables(tmp_path)
+    assert season_backtest(spark, empty_dir).collect() == []
+    for job in (logistic_coefficients, regularization_sweep, cross_validated_logistic):
+        with pytest.raises(ValueError, match="Class 0"):
+            job(spark, empty_dir)
