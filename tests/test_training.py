@@ -20,7 +20,7 @@ from gridcast.plans import entries_sql, run_reports, splits, training
 from gridcast.plans.features import FEATURES
 from gridcast.sources.tables import RacingTables
 from gridcast.tracking.store import RunStore
-from tests.support import ExactLogistic, brute_force_auc, sql_frame, to_pandas
+from tests.support import ExactLogistic, Outcome, brute_force_auc, run_jobs, sql_frame, to_pandas
 
 COLUMNS = list(FEATURES)
 
@@ -52,13 +52,26 @@ def split(spark, sample_dir):
     return splits.TrainingSplit.of(RacingTables.read(spark, sample_dir))
 
 
-@pytest.fixture
-def store(spark, tmp_path):
-    return RunStore(spark, str(tmp_path))
+@pytest.fixture(scope="module")
+def tracked(spark, sample_dir, tmp_path_factory):
+    """Runs the tracked jobs side by side, and gives a function from a job to its store and its result."""
+    # Observing anything makes the session unserializable, which must not get in the way of scoring.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    jobs = [
+        training.tracked_logistic_run,
+        training.tracked_forest_run,
+        training.tracked_custom_run,
+        training.forest_depth_search,
+    ]
+    stores = {job: RunStore(spark, str(tmp_path_factory.mktemp("runs"))) for job in jobs}
+    calls = {job: partial(job, output_dir=store.root) for job, store in stores.items()}
+    outcomes = run_jobs(spark, calls.values(), sample_dir)
+    return lambda job: (stores[job], outcomes[calls[job]].result())
 
 
-def by_result(frame):
-    return to_pandas(frame).set_index("result_id").sort_index()
+def by_result(result):
+    rows = result.to_pandas() if isinstance(result, Outcome) else to_pandas(result)
+    return rows.set_index("result_id").sort_index()
 
 
 def check_recorded_run(store, folder, predictions, held_out, run_name):
@@ -93,10 +106,9 @@ def check_recorded_run(store, folder, predictions, held_out, run_name):
     return run
 
 
-def test_logistic_run(spark, sample_dir, store, train, held_out):
-    # Observing anything makes the session unserializable, which must not get in the way of scoring.
-    spark.range(1).observe(Observation(), F.count("*")).collect()
-    predictions = by_result(training.tracked_logistic_run(spark, sample_dir, store.root))
+def test_logistic_run(tracked, sample_dir, train, held_out):
+    store, outcome = tracked(training.tracked_logistic_run)
+    predictions = by_result(outcome)
     run = check_recorded_run(store, sample_dir, predictions, held_out, "Model_1_LogisticRegression")
     assert (run.params["C"], run.params["max_iter"]) == ("1.0", "1000")
     exact = ExactLogistic(train[COLUMNS], train.winner)
@@ -109,8 +121,9 @@ def test_training_coefficients(spark, sample_dir, train):
     np.testing.assert_allclose(train[COLUMNS] @ slopes + intercept, exact.log_odds(train[COLUMNS]), atol=1e-3)
 
 
-def test_forest_run(spark, sample_dir, store, held_out, grid_auc):
-    predictions = by_result(training.tracked_forest_run(spark, sample_dir, store.root))
+def test_forest_run(tracked, sample_dir, held_out, grid_auc):
+    store, outcome = tracked(training.tracked_forest_run)
+    predictions = by_result(outcome)
     run = check_recorded_run(store, sample_dir, predictions, held_out, "Model_2_RandomForest")
     assert run.metrics["roc_auc"] >= grid_auc - 0.1
     nodes = f"{store.artifact_path(run.run_id, 'model')}/classifier/member-*/data/*.parquet"
@@ -118,14 +131,16 @@ def test_forest_run(spark, sample_dir, store, held_out, grid_auc):
     assert roots.root.nunique() == 300
 
 
-def test_custom_run(spark, sample_dir, store, held_out, grid_auc):
-    predictions = by_result(training.tracked_custom_run(spark, sample_dir, store.root))
+def test_custom_run(tracked, sample_dir, held_out, grid_auc):
+    store, outcome = tracked(training.tracked_custom_run)
+    predictions = by_result(outcome)
     run = check_recorded_run(store, sample_dir, predictions, held_out, "Model_3_BoostedTrees")
     assert run.metrics["roc_auc"] >= grid_auc - 0.15
 
 
-def test_depth_search(spark, sample_dir, store, train, held_out, grid_auc):
-    found = training.forest_depth_search(spark, sample_dir, store.root).collect()
+def test_depth_search(spark, tracked, train, held_out, grid_auc):
+    store, outcome = tracked(training.forest_depth_search)
+    found = outcome.rows
     runs = run_reports.run_overview(spark, store.root).collect()
     recorded = {int(run.params["max_depth"]): run.metrics["roc_auc"] for run in runs}
     assert {row.max_depth: row.roc_auc for row in found} == recorded and set(recorded) == {5, 10, 15}
@@ -180,7 +195,8 @@ def test_an_unconverged_logistic_fit_is_reported(split, caplog):
     assert "without converging" in caplog.text
 
 
-def test_a_failed_fit_is_recorded_and_raised(store, split):
+def test_a_failed_fit_is_recorded_and_raised(spark, split, tmp_path):
+    store = RunStore(spark, str(tmp_path))
     recipe = recipes.custom(DecisionTreeClassifier(maxDepth=99), "Tree", "too deep", {"max_depth": 99})
     with pytest.raises(Exception, match="maxDepth"):
         training.tracked_run(store, "experiment", recipe, split)
