@@ -39,7 +39,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     parsed = _with_fields(lines).withColumns(texts).withColumns(values)
-    return parsed.select(*lines.columns, verdict.alias("verdict"), *values)
+    # Spark would copy all the parsing into a filter on the verdict, many times over. A generator stops it.
+    return parsed.select(*lines.columns, F.explode(F.array(verdict)).alias("verdict"), *values)
 
 
 class DeliveryStore:
