@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.operators.joins import lookup
-from gridcast.operators.sizing import reads_little, shuffle_partitions
+from gridcast.operators.sizing import shuffle_partitions
 from gridcast.scratch import materialize
 
 SLICE = "_slice"
@@ -54,18 +54,15 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     descending: bool
-    single_slice: bool
     partitioned: bool = False
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False
     ) -> OrderedGroups:
-        """Slice the rows, unless they are few. In a group, no two may agree in all the `order` columns."""
-        if reads_little(rows):
-            return cls(rows.withColumn(SLICE, F.lit(0)), keys, order, descending, single_slice=True)
+        """Slice the rows. Those of a group that agree in all the `order` columns come in any order."""
         sliced = with_slices(rows, keys, [F.desc(name) if descending else F.asc(name) for name in order])
-        return cls(materialize(sliced), keys, order, descending, single_slice=False)
+        return cls(materialize(sliced), keys, order, descending)
 
     def with_columns(self, columns: Mapping[str, Column]) -> OrderedGroups:
         """Add ordinary expressions, for a later step to accumulate."""
@@ -121,21 +118,18 @@ class OrderedGroups:
 
         The carried values are null for a group that lies in one slice.
         """
-        if self.single_slice:
-            informed = self.rows.selectExpr("*", *(f"NULL AS {name}" for name in carried))
-        else:
-            slice_keys = [*self.keys, SLICE]
-            is_cut = f"count(*) OVER ({self._slices} {ALL_ROWS}) > 1 AS _is_cut"
-            from_other_slices = (
-                self.rows.groupBy(*slice_keys)
-                .agg(*map(F.expr, _named(summaries)))
-                .selectExpr(*slice_keys, *_named(carried), is_cut)
-                .where("_is_cut")
-                .drop("_is_cut")
-            )
-            rows = self.rows if self.partitioned else one_task_per_slice(self.rows)
-            # A boundary cuts at most one group, so under two rows per shuffle partition are broadcast.
-            informed = lookup(rows, F.broadcast(from_other_slices), slice_keys, match_nulls=True)
+        slice_keys = [*self.keys, SLICE]
+        is_cut = f"count(*) OVER ({self._slices} {ALL_ROWS}) > 1 AS _is_cut"
+        from_other_slices = (
+            self.rows.groupBy(*slice_keys)
+            .agg(*map(F.expr, _named(summaries)))
+            .selectExpr(*slice_keys, *_named(carried), is_cut)
+            .where("_is_cut")
+            .drop("_is_cut")
+        )
+        rows = self.rows if self.partitioned else one_task_per_slice(self.rows)
+        # A boundary cuts at most one group, so under two rows per shuffle partition are broadcast.
+        informed = lookup(rows, F.broadcast(from_other_slices), slice_keys, match_nulls=True)
         return replace(self, rows=informed.selectExpr("*", *_named(outputs)).drop(*carried), partitioned=True)
 
 
