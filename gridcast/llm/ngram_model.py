@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridcast.llm import count_filter
 from gridcast.llm.batches import portions
@@ -110,13 +111,13 @@ class NgramModel:
         gives every text the score 0.
         """
         texts = _keyed_texts(docs)
-        schema = f"document {texts.schema['document'].dataType.simpleString()}, score double"
+        schema = StructType([texts.schema["document"]]).add("score", "double")
         fits = self.counts.size_bytes <= most_broadcast_bytes
         scores = self._score_in_place(texts, schema) if fits else self._score_by_shard(texts, schema)
         joined = lookup_aggregate(scores, self.unigrams.score(docs), ["document"])
         return joined.select("document.doc_id", "n_tokens", "n_known", "base_score", "score")
 
-    def _score_in_place(self, texts: DataFrame, schema: str) -> DataFrame:
+    def _score_in_place(self, texts: DataFrame, schema: StructType) -> DataFrame:
         whole, smoothing = texts.sparkSession.sparkContext.broadcast(self.counts.assemble()), self.smoothing
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +126,7 @@ class NgramModel:
 
         return texts.mapInArrow(score, schema)
 
-    def _score_by_shard(self, texts: DataFrame, schema: str) -> DataFrame:
+    def _score_by_shard(self, texts: DataFrame, schema: StructType) -> DataFrame:
         """Hash the texts into bundles, send each bundle's keys to their shards, and bring the levels back."""
         smoothing, shard_count = self.smoothing, self.counts.shard_count
 
