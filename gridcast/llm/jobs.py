@@ -127,13 +127,13 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
 
 
 def training_sizes(docs: DataFrame) -> DataFrame:
-    """Stored rows of `doc_id`, `lang`, `source` and `n_tokens`: what packing will take, the end id included."""
+    """Stored rows of `doc_id`, `lang`, `source` and the `n_tokens` that packing takes, with the end id."""
     counted = count_tokens(docs, vocabulary_path(TRAINING_VOCABULARY))
     return materialize(counted.select("doc_id", "lang", "source", (F.col("n_tokens") + 1).alias("n_tokens")))
 
 
 def is_junk_page() -> Column:
-    """Whether the visible text of `html` has hardly any words, or a symbol per ten words; null without html."""
+    """Whether the visible text of `html` has hardly any words, or a symbol per ten words; null for null."""
     hidden = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
     visible = F.regexp_replace("html", hidden, " ")
     words, symbols = (F.regexp_count(visible, F.lit(pattern)) for pattern in (WORD, "[#*$%|]"))

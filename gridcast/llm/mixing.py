@@ -70,7 +70,7 @@ def plan_mixture(sizes: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def select_mixture(docs: DataFrame, plan: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each document once for every epoch that reaches it, with `domain`, `epoch` and its `draw` in that epoch.
+    """Each document once for every epoch that reaches it, with `domain`, `epoch` and its `draw` in it.
 
     Ordering a leaf by epoch and draw gives its reading order. Rows of a leaf that share a `doc_id`, be it
     null, share their draws and are taken or left together. Texts are not looked at. Other columns stay,

@@ -165,4 +165,5 @@ def _scored(
     texts: pa.RecordBatch | pa.Table, smoothing: Smoothing, levels_of: Callable[[np.ndarray], np.ndarray]
 ) -> pa.Table:
     ngrams = Ngrams(texts["text"], smoothing.order)
-    return pa.table({"document": texts["document"], "score": ngrams.scores(levels_of(ngrams.keys), smoothing)})
+    scores = ngrams.scores(levels_of(ngrams.keys), smoothing)
+    return pa.table({"document": texts["document"], "score": scores})

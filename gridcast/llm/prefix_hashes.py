@@ -6,7 +6,7 @@ constant time, and a binary search finds how far two texts agree from any pair o
 give 93 bits. The bases are fixed, which suits accidental collisions but not an adversary.
 
 Every function here returns a column, so no name can clash, nothing is shuffled, and repeated rows and empty
-tables need no care. A null text is the empty text. Positions count code points from 0, in texts of any length.
+tables need no care. A null text is empty. Positions count code points from 0, in texts of any length.
 """
 
 from __future__ import annotations

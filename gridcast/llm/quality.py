@@ -162,7 +162,7 @@ def _token_meter(model: bytes) -> Callable[[list[bytes]], tuple[int, int, float]
 
 def _script_finder(scripts: list[str]) -> Callable[[str], str]:
     """A function that names the script of most letters: Latin in a tie, and Other if it is not listed."""
-    beyond_latin = re.compile(r"[^\x00-˿ -⃿]")
+    beyond_latin = re.compile(r"[^\x00-\u02ff\u2000-\u20ff]")
     classes = {name: rf"\p{{Script={name}}}" for name in ["Latin", *scripts]}
     classes["Other"] = rf"[^\P{{L}}{''.join(classes.values())}]"
     runs = {name: regex.compile(f"{letters}+") for name, letters in classes.items()}

@@ -57,7 +57,9 @@ CHARACTER_CLASSES = (
 ALLOW_LIST = (
     r"^[0-9+/_-]+$",
     r"(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-    r"^(?:[A-Z]?[a-z]{2,}+|(?<![A-Za-z0-9])(?:[A-Z]++|[a-z]?[0-9]++|[a-z])(?![A-Za-z0-9])|[+/_-])++[0-9]{0,4}$",
+    r"^(?:[A-Z]?[a-z]{2,}+|[+/_-]"
+    r"|(?<![A-Za-z0-9])(?:[A-Z]++|[a-z]?[0-9]++|[a-z])(?=[+/_-])"
+    r"|(?<=[+/_-])[A-Z]++$)++[0-9]*+$",
     r"(?i)example|sample|placeholder|dummy",
     r"(?i)abcdefghij|0123456789",
     r"^sha(?:256|384|512)-",

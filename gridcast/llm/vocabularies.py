@@ -92,7 +92,7 @@ class BytePairTokenizer:
         return [token.id for token in self._merge(letters)]
 
     def strings(self) -> set[str]:
-        """The vocabulary's entries as text. Parts of a character, which no text can hold alone, are left out."""
+        """The vocabulary's entries as text, without parts of a character, which no text can hold alone."""
         entries = (entry.removesuffix(self._word_end) for entry in self._library.get_vocab(False))
         encoded = (entry.translate(_FROM_ALPHABET).encode("latin-1") for entry in entries)
         return {entry.decode(errors="ignore") for entry in encoded} | self._special_ids.keys()

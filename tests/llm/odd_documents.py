@@ -29,8 +29,8 @@ ODD_TEXTS = [
     "one",
     "Two  WORDS\n",
     "it's  we'll\n\n  they'RE 12345 3.14 ... \x00\x1c\x1f\x85\xa0 end  ",
-    "ÉCOLE école ΟΔΟΣ İstanbul ² \U0001f3c1\U0001f3c1 Ɤ \U00031350",
-    "日本語の文章　です हिन्दी 각",
+    "ÉCOLE école ΟΔΟΣ İstanbul ² \U0001f3c1\U0001f3c1 \ua7cb \U00031350",
+    "日本語の文章\u3000です हिन्दी 각",
     "before<|endoftext|>after <|startoftext|> <|ENDOFTEXT|> <|endoftext",
     "x" * 3_000,
     "same line #1\nsame line #1\n \n \nother & line\nsame line #1\r\n" * 3,

@@ -21,10 +21,12 @@ def convert(spark, records, **options):
 
 def test_every_layout_gives_the_same_turns(spark):
     question, halves = "Hi\n\nthere", [{"text": "Hi\n"}, {"text": "\nthere"}]
+    messages = [{"role": "user", "content": halves}, {"role": "assistant", "content": "42"}]
+    contents = [{"role": "user", "parts": halves}, {"role": "model", "parts": [{"text": 42}]}]
     records = {
-        "messages": {"messages": [{"role": "user", "content": halves}, {"role": "assistant", "content": "42"}]},
+        "messages": {"messages": messages},
         "speakers": {"conversations": [{"from": "human", "value": question}, {"from": "gpt", "value": "42"}]},
-        "parts": {"contents": [{"role": "user", "parts": halves}, {"role": "model", "parts": [{"text": 42}]}]},
+        "parts": {"contents": contents},
         "instruction": {"instruction": "Hi", "input": "there", "output": "42", "meta": {"id": 1}},
         "prompt": {"prompt": question, "completion": "42"},
     }
@@ -34,7 +36,7 @@ def test_every_layout_gives_the_same_turns(spark):
 
 
 def test_the_fingerprint_follows_the_paths_alone(spark):
-    records = [{"a": [{"b": 1}], "c": "x"}, {"c": None, "a": [{"b": "y"}, {"b": 2}]}, {"a": {"b": 1}, "c": "x"}]
+    records = [{"a": [{"b": 1}], "c": 1}, {"c": None, "a": [{"b": "y"}, {"b": 2}]}, {"a": {"b": 1}, "c": 1}]
     first, same, other = (row.schema_fingerprint for row in convert(spark, records))
     assert first == same != other
 
@@ -49,7 +51,8 @@ def test_odd_records(spark):
 
 
 def test_a_new_layout_needs_only_a_declaration(spark):
-    layout = Layout("log", ["log.lines.[].who"], [Messages("log.lines.[]", "who", ["say.text"], {"A": "user"})])
+    lines = Messages("log.lines.[]", "who", ["say.text"], {"A": "user"})
+    layout = Layout("log", ["log.lines.[].who"], [lines])
     [row] = convert(spark, [{"log": {"lines": [{"who": "A", "say": {"text": "Hello"}}]}}], layouts=[layout])
     assert row.turns == [("user", "Hello")]
 
@@ -63,7 +66,7 @@ def test_turns_and_loss_text_come_back_from_the_formatted_text(spark):
         [(None, None), ("assistant", None), ("assistant", "y" * 100_000)],
         [],
     ]
-    frame = literal_frame(spark, [(turns,) for turns in [*chats, None]], TURNS).withColumn("formatted", F.lit(0))
+    frame = literal_frame(spark, zip([*chats, None]), TURNS).withColumn("formatted", F.lit(0))
     formatted = F.col("formatted")
     read_back = [formatted, read_turns(formatted), text_under_mask(formatted, F.col("loss_spans"))]
     *found, of_null = format_chats(frame).select(*read_back).collect()

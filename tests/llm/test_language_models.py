@@ -74,12 +74,14 @@ def test_odd_rows_score_alike_by_broadcast_and_by_shard(spark, monkeypatch, orde
     monkeypatch.setattr(count_filter, "BITS_PER_ENTRY", 1_000)
     monkeypatch.setattr(ngram_model, "_NGRAMS_PER_SHARD", 3_000)
     monkeypatch.setattr(ngram_model, "_TEXT_BYTES_AT_ONCE", 30_000)
-    model, plain = NgramModel.train(documents(spark, ODD_ROWS, "token"), order), PlainModel([r[1] for r in ODD_ROWS], order)
+    model = NgramModel.train(documents(spark, ODD_ROWS, "token"), order)
+    plain = PlainModel([row[1] for row in ODD_ROWS], order)
     expected = [(doc_id, *plain.base(text), plain.score(text)) for doc_id, text, *_ in SCORED_ROWS]
     docs = documents(spark, SCORED_ROWS, "score", "document", "count", "bundle")
     assert_same_rows(model.score(docs).collect(), expected)
     assert_same_rows(model.score(docs, most_broadcast_bytes=0).collect(), expected)
-    mostly_shuffled = model.unigrams.score(docs, frequent_tokens=5).select("document.doc_id", "*").drop("document")
+    by_key = model.unigrams.score(docs, frequent_tokens=5)
+    mostly_shuffled = by_key.select("document.doc_id", "n_tokens", "n_known", "base_score")
     assert_same_rows(mostly_shuffled.collect(), {row[:4] for row in expected})
 
 

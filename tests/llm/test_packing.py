@@ -80,7 +80,8 @@ def test_odd_rows_come_back_from_their_sequences(spark, as_if_large):
     assert_same_rows(found, library_pieces(ODD_ROWS, 100))
     lengths = gapless_sequences((row.sequence_id, row.offset, row.length) for row in rows)
     assert lengths == pack_one_by_one([row.length for row in rows], 100)
-    assert [sequences[n].offsets for n in range(len(lengths))] == [[0, *accumulate(of)][:-1] for of in lengths]
+    for number, of_sequence in enumerate(lengths):
+        assert sequences[number].offsets == [0, *accumulate(of_sequence[:-1])]
     assert {(row.row, row.rank) for row in rows} == {("kept", "kept")}
 
 

@@ -3,7 +3,15 @@
 import random
 from os.path import commonprefix
 
-from gridcast.llm.prefix_hashes import BASES, PRIMES, Hasher, common_extensions, compare_texts, fingerprint, spans_equal
+from gridcast.llm.prefix_hashes import (
+    BASES,
+    PRIMES,
+    Hasher,
+    common_extensions,
+    compare_texts,
+    fingerprint,
+    spans_equal,
+)
 from gridcast.sources.literals import literal_frame
 from tests.llm.odd_documents import ODD_TEXTS, documents, prose
 
@@ -20,7 +28,8 @@ def polynomial_fingerprint(text):
 
 def test_fingerprints_and_likeness_of_odd_texts(spark):
     long = prose(9, 20_000)
-    pairs = [*zip(ODD_TEXTS, ODD_TEXTS[1:]), (long, long[:70_000] + "\U0001f3c1" + long[70_500:]), ("aa", "aaa")]
+    edited = long[:70_000] + "\U0001f3c1" + long[70_500:]
+    pairs = [*zip(ODD_TEXTS, ODD_TEXTS[1:]), (long, edited), ("aa", "aaa")]
     rows = literal_frame(spark, pairs, PAIRS).select(compare_texts("text", "other"), fingerprint("other"))
     for pair, (found, other_fingerprint) in zip(pairs, rows.collect(), strict=True):
         text, other = (value or "" for value in pair)

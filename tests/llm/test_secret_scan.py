@@ -58,7 +58,7 @@ def test_known_shapes_in_odd_rows_without_python_or_a_shuffle(spark):
 @pytest.mark.parametrize("of", CHARACTER_CLASSES, ids=lambda of: of.kind)
 def test_sliding_counts_give_the_entropy_of_the_best_window(spark, of):
     pick = random.Random(5)
-    runs = ["".join(pick.choices(of.alphabet[: pick.randint(1, 66)], k=length)) for length in range(15, 90, 3)]
+    runs = ["".join(pick.choices(of.alphabet[: pick.randint(1, 66)], k=size)) for size in range(15, 90, 3)]
     found = texts_as_documents(spark, runs).orderBy("doc_id").select(peak_entropy(F.col("text"), of))
     for run, (peak,) in zip(runs, found.collect(), strict=True):
         windows = [run[start : start + of.window] for start in range(len(run) - of.window + 1)]
@@ -88,8 +88,8 @@ def test_masking_covers_every_span_and_nothing_else(spark):
     docs, expected = documents(spark, rows, "secrets", "row"), []
     for row in find_secrets(docs).collect():
         covered = {place for span in row.secrets for place in range(span.start, span.end)}
-        marked = "".join("￿" if place in covered else letter for place, letter in enumerate(row.text or ""))
-        text = re.sub("￿+", MASK, marked)
+        marked = "".join("\uffff" if at in covered else letter for at, letter in enumerate(row.text or ""))
+        text = re.sub("\uffff+", MASK, marked)
         expected.append((row.doc_id, text, row.lang, row.source, len(text)) if covered else row[:5])
     masked = mask_secrets(docs)
     assert masked.dtypes == docs.dtypes and (None, f"a {MASK} b", None, None, 12) in expected

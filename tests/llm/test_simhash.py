@@ -13,7 +13,11 @@ from gridcast.sources.literals import literal_frame
 from tests.llm.odd_documents import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 
-ROWS = [*ODD_ROWS, (50, prose(2, 30_000).upper() + " and more", "en", "src1", 0), (None, prose(7), *[None] * 3)]
+ROWS = [
+    *ODD_ROWS,
+    (50, prose(2, 30_000).upper() + " and more", "en", "src1", 0),
+    (None, prose(7), None, None, None),
+]
 
 
 def plain_simhash(text):
@@ -34,7 +38,8 @@ def groups_of(nodes, links):
 
 def close_groups(values, distance):
     values = set(values)
-    return groups_of(values, [(a, b) for a in values for b in values if ((a ^ b) % 2**64).bit_count() <= distance])
+    close = [(a, b) for a in values for b in values if ((a ^ b) % 2**64).bit_count() <= distance]
+    return groups_of(values, close)
 
 
 def expected_groups(rows):
@@ -46,7 +51,8 @@ def expected_groups(rows):
 
 
 @pytest.mark.parametrize(
-    ("distance", "key_bytes", "block_size"), [(4, None, 1024), (4, 3, 8), (4, 0, 100), (1, 2, 16), (7, None, 300)]
+    ("distance", "key_bytes", "block_size"),
+    [(4, None, 1024), (4, 3, 8), (4, 0, 100), (1, 2, 16), (7, None, 300)],
 )
 def test_no_link_is_lost_or_invented_however_the_index_is_cut(spark, distance, key_bytes, block_size):
     pick = random.Random(6)
@@ -74,7 +80,7 @@ def test_components_of_a_long_path_and_a_hot_node(spark, as_if_large):
 
 def test_odd_rows(spark):
     found = group_near_duplicates(documents(spark, ROWS, "fingerprint", "member", "root")).collect()
-    assert_same_rows([(doc_id, value % 2**64, least) for doc_id, value, least in found], expected_groups(ROWS))
+    assert_same_rows([(key, value % 2**64, least) for key, value, least in found], expected_groups(ROWS))
 
 
 def test_exactly_one_row_of_each_group_stays(spark, as_if_large):

@@ -13,7 +13,7 @@ from gridcast.llm.vocabularies import BytePairTokenizer, Memo, vocabulary_path
 from tests.llm.odd_documents import ODD_ROWS, documents
 from tests.support import Outcome, assert_same_rows
 
-FRAGMENTS = st.sampled_from(["'s", "'ll", " ", "  ", "\n", "The", "12", "<|endoftext|>", "́", "Σ"])
+FRAGMENTS = st.sampled_from(["'s", "'ll", " ", "  ", "\n", "The", "12", "<|endoftext|>", "\u0301", "Σ"])
 
 
 @pytest.fixture(scope="module", params=[jobs.COUNTING_VOCABULARY, jobs.TRAINING_VOCABULARY])
