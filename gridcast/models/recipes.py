@@ -1,15 +1,21 @@
-"""What to train: MLlib classifiers together with the names and hyperparameters that a run records.
+"""What to train: classifiers together with the names and hyperparameters that a run records.
 
 The defaults are the standard models. Hyperparameters carry the names under which the run tables already hold
 them, so that old and new runs can be compared.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+
+from gridcast.models.classifier import Classifier
+from gridcast.models.examples import Examples
+from gridcast.models.forest import Forest
+from gridcast.models.linear import LinearClassifier
+from gridcast.models.mllib import MllibClassifier
 
 # Names of the standard models and of their runs, as they appear in tables and reports.
 LOGISTIC = "LogisticRegression"
@@ -22,43 +28,38 @@ RUN_NAMES = {
 }
 
 TREES_PER_GROVE = 30
-
-
-class Member(NamedTuple):
-    """A classifier and its share in the model's probability."""
-
-    estimator: Estimator
-    share: float = 1.0
+# A tree chooses among one threshold fewer than this for each feature.
+BINS = 256
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """A model to train. `members` builds its classifiers once the number of training rows is known."""
+    """A model to train. `fit` weights the rows so that both classes count the same."""
 
     model_name: str
     run_name: str
     params: Mapping[str, object]
-    members: Callable[[int], Sequence[Member]]
+    fit: Callable[[Examples], Classifier]
 
 
 def custom(classifier: Estimator, model_name: str, run_name: str, params: Mapping[str, object]) -> Recipe:
     """Any MLlib classifier that gives probabilities. It gets class-balancing weights if it takes weights."""
     if not classifier.hasParam("probabilityCol"):
         raise TypeError(f"{type(classifier).__name__} gives no probabilities")
-    return Recipe(model_name, run_name, params, lambda _: [Member(classifier)])
+    return Recipe(model_name, run_name, params, partial(MllibClassifier.fit, estimator=classifier))
 
 
 def logistic_regression(c: float = 1.0, max_iter: int = 1000) -> Recipe:
     """Minimize `c` times the weighted log loss plus half the squared coefficients, on unscaled features."""
-
-    def members(row_count: int) -> list[Member]:
-        # MLlib averages the loss over the total weight, which class balancing makes equal to the row count.
-        penalty = 1 / (c * row_count)
-        classifier = LogisticRegression(regParam=penalty, standardization=False, maxIter=max_iter, tol=2e-7)
-        return [Member(classifier)]
-
-    params = {"C": c, "max_iter": max_iter, "class_weight": "balanced", "solver": "lbfgs", "random_state": 42}
-    return Recipe(LOGISTIC, RUN_NAMES[LOGISTIC], params, members)
+    params = {
+        "C": c,
+        "max_iter": max_iter,
+        "class_weight": "balanced",
+        "solver": "newton",
+        "random_state": 42,
+    }
+    fit = partial(LinearClassifier.fit, c=c, max_iterations=max_iter)
+    return Recipe(LOGISTIC, RUN_NAMES[LOGISTIC], params, fit)
 
 
 def random_forest(
@@ -66,19 +67,13 @@ def random_forest(
     max_depth: int = 15,
     min_samples_leaf: int = 2,
     random_state: int = 42,
-    max_bins: int = 32,
+    max_bins: int = BINS,
 ) -> Recipe:
-    """A Gini forest on bootstrap samples, trying the square root of the features at each split.
+    """A Gini forest on bootstrap samples, trying the square root of the features at each split."""
 
-    Trees are independent, so the forest is grown as groves that each see all the rows and train side by
-    side. One MLlib forest of this size would leave the cluster idle while a single thread handles
-    hundreds of thousands of nodes between levels, and would have to fit in every task at once.
-    """
-
-    def grove(first_tree: int) -> Member:
-        trees = min(TREES_PER_GROVE, n_estimators - first_tree)
-        classifier = RandomForestClassifier(
-            numTrees=trees,
+    def grove(first_tree: int) -> RandomForestClassifier:
+        return RandomForestClassifier(
+            numTrees=min(TREES_PER_GROVE, n_estimators - first_tree),
             maxDepth=max_depth,
             minInstancesPerNode=min_samples_leaf,
             impurity="gini",
@@ -89,7 +84,6 @@ def random_forest(
             # MLlib adds the partition number to the seed, so the groves' seeds must lie far apart.
             seed=random_state + (first_tree << 32),
         )
-        return Member(classifier, trees / n_estimators)
 
     params = {
         "n_estimators": n_estimators,
@@ -99,16 +93,20 @@ def random_forest(
         "random_state": random_state,
         "max_bins": max_bins,
     }
-    first_trees = range(0, n_estimators, TREES_PER_GROVE)
-    return Recipe(FOREST, RUN_NAMES[FOREST], params, lambda _: [grove(first) for first in first_trees])
+    groves = [grove(first_tree) for first_tree in range(0, n_estimators, TREES_PER_GROVE)]
+    return Recipe(FOREST, RUN_NAMES[FOREST], params, partial(Forest.fit, groves=groves))
 
 
 def boosted_trees(
-    n_estimators: int = 20, max_depth: int = 3, learning_rate: float = 0.1, random_state: int = 42
+    n_estimators: int = 20,
+    max_depth: int = 3,
+    learning_rate: float = 0.1,
+    random_state: int = 42,
+    max_bins: int = BINS,
 ) -> Recipe:
     """Gradient-boosted trees, and an example of bringing one's own classifier."""
     classifier = GBTClassifier(
-        maxIter=n_estimators, maxDepth=max_depth, stepSize=learning_rate, seed=random_state
+        maxIter=n_estimators, maxDepth=max_depth, stepSize=learning_rate, seed=random_state, maxBins=max_bins
     )
     params = {
         "n_estimators": n_estimators,
@@ -116,5 +114,6 @@ def boosted_trees(
         "learning_rate": learning_rate,
         "class_weight": "balanced",
         "random_state": random_state,
+        "max_bins": max_bins,
     }
     return custom(classifier, BOOSTED, RUN_NAMES[BOOSTED], params)

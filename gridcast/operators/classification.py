@@ -13,7 +13,6 @@ from gridcast.functions.metrics import CONFUSION_CELLS, confusion_counts, confus
 from gridcast.functions.numbers import double_array
 from gridcast.operators.ordered import EARLIER_ROWS, SLICE, one_task_per_slice, window, with_slices
 from gridcast.operators.reshape import as_rows
-from gridcast.operators.sizing import reads_little
 
 LEAST_PROBABILITY = 1e-15
 
@@ -88,10 +87,8 @@ def roc_area(
     """
     carried = list(sums or {})
     ranges = score_counts(scored, keys, label, score, sums).withColumn("pairs_won", F.expr(_TIED_PAIRS_WON))
-    if not reads_little(scored):
-        sliced = one_task_per_slice(with_slices(ranges, keys, ["threshold"]))
-        ranges = _merge_ranges(sliced, [*keys, SLICE], carried)
-    groups = _merge_ranges(ranges, keys, carried)
+    sliced = one_task_per_slice(with_slices(ranges, keys, ["threshold"]))
+    groups = _merge_ranges(_merge_ranges(sliced, [*keys, SLICE], carried), keys, carried)
     return groups.select(*keys, "positives", "negatives", F.expr(_ROC_AUC), *carried)
 
 

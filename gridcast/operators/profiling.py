@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.numbers import double_array
 from gridcast.operators.joins import lookup
+from gridcast.operators.ordered import OrderedGroups
 from gridcast.operators.reshape import as_rows
 from gridcast.scratch import materialize
 
@@ -17,6 +18,15 @@ def shape(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("row_count"), F.lit(len(rows.columns)).alias("column_count"))
 
 
+def lower_medians(rows: DataFrame, columns: Sequence[str]) -> list[int]:
+    """The exact middle value, or the lower of two, of each non-null integer column of any cardinality."""
+    values = rows.select(F.posexplode(F.array(*columns)).alias("position", "value"))
+    counts = materialize(values.groupBy("position", "value").count())
+    running = OrderedGroups.of(counts, ["position"], ["value"]).with_sums("count").rows
+    medians = running.where("2 * count_so_far >= count_total").groupBy("position").min("value")
+    return [median for _, median in sorted(medians.collect())]
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per `column_name`: its `type_name`, and its exact `row_count`, `null_count` and `distinct_count`.
 

@@ -1,6 +1,8 @@
 """Race entries: results joined to what is known about their race, driver, team and qualifying.
 
-Ids that are null or unknown match nothing, and repeated (race, driver) pairs are kept throughout.
+Ids that are null or unknown match nothing, and repeated (race, driver) pairs are kept throughout. With
+`match_nulls`, a null id finds the race, driver or team whose id is null too. It never finds a qualifying
+position, because records without both ids have no best position.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +19,23 @@ RESULT_SCHEMA = (
     "grid int, position_order int, points double, laps int"
 )
 RESULT_COLUMNS = [field.split()[0] for field in RESULT_SCHEMA.split(", ")]
-
-
-def with_race(entries: DataFrame, races: DataFrame) -> DataFrame:
+MERGED_COLUMNS = [
+    *RESULT_COLUMNS,
+    "race_year",
+    "race_round",
+    "circuit_id",
+    "birth_date",
+    "driver_nationality",
+    "driver_age",
+    "constructor_nationality",
+    "qual_position",
+]
+
+
+def with_race(entries: DataFrame, races: DataFrame, match_nulls: bool = False) -> DataFrame:
     """Add `race_year`, `race_round` and `circuit_id`, and `race_known`, which is null without a match."""
     details = races.selectExpr("race_id", "race_year", "race_round", "circuit_id", "true AS race_known")
-    return lookup(entries, details, ["race_id"])
+    return lookup(entries, details, ["race_id"], match_nulls=match_nulls)
 
 
 def driver_details(drivers: DataFrame) -> DataFrame:
@@ -31,15 +44,16 @@ def driver_details(drivers: DataFrame) -> DataFrame:
     return drivers.select("driver_id", birth_date, F.col("nationality").alias("driver_nationality"))
 
 
-def with_driver(entries: DataFrame, drivers: DataFrame) -> DataFrame:
+def with_driver(entries: DataFrame, drivers: DataFrame, match_nulls: bool = False) -> DataFrame:
     """Add `birth_date` and `driver_nationality`, and `driver_known`, which is null without a match."""
-    return lookup(entries, driver_details(drivers).withColumn("driver_known", F.lit(True)), ["driver_id"])
+    details = driver_details(drivers).withColumn("driver_known", F.lit(True))
+    return lookup(entries, details, ["driver_id"], match_nulls=match_nulls)
 
 
-def with_constructor(entries: DataFrame, constructors: DataFrame) -> DataFrame:
+def with_constructor(entries: DataFrame, constructors: DataFrame, match_nulls: bool = False) -> DataFrame:
     """Add `constructor_nationality`."""
     details = constructors.selectExpr("constructor_id", "nationality AS constructor_nationality")
-    return lookup(entries, details, ["constructor_id"])
+    return lookup(entries, details, ["constructor_id"], match_nulls=match_nulls)
 
 
 def best_positions(qualifying: DataFrame) -> DataFrame:
@@ -72,16 +86,28 @@ def has_all_features() -> Column:
     return F.expr("constructor_id IS NOT NULL AND circuit_id IS NOT NULL AND race_round IS NOT NULL")
 
 
-def dated_entries(tables: RacingTables) -> DataFrame:
+def dated_entries(tables: RacingTables, match_nulls: bool = False) -> DataFrame:
     """Every result with its race, its driver, `driver_age` and the label `winner`."""
-    entries = with_driver(with_race(tables.results.select(*RESULT_COLUMNS), tables.races), tables.drivers)
+    entries = with_race(tables.results.select(*RESULT_COLUMNS), tables.races, match_nulls)
+    entries = with_driver(entries, tables.drivers, match_nulls)
     driver_age = age_in_year(F.col("race_year"), F.col("birth_date"))
     return entries.withColumns({"driver_age": driver_age, "winner": winner_label()})
 
 
+def enriched_entries(tables: RacingTables, match_nulls: bool = False) -> DataFrame:
+    """Every result with all that the four other tables say about it, and its label."""
+    entries = with_constructor(dated_entries(tables, match_nulls), tables.constructors, match_nulls)
+    return with_qualifying(entries, tables.qualifying).select(*MERGED_COLUMNS, "winner")
+
+
+def is_clean() -> Column:
+    """Whether an entry started from the grid and its driver's age is known."""
+    return started_from_grid() & has_known_age()
+
+
 def clean_entries(tables: RacingTables) -> DataFrame:
     """The entries that started from the grid and whose driver's age is known."""
-    return dated_entries(tables).where(started_from_grid() & has_known_age())
+    return dated_entries(tables).where(is_clean())
 
 
 def newest_season(entries: DataFrame) -> int | None:
@@ -96,19 +122,7 @@ def best_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich every result with its race, driver, team and best qualifying position, dropping none."""
-    tables = RacingTables.read(spark, data_dir)
-    entries = with_qualifying(with_constructor(dated_entries(tables), tables.constructors), tables.qualifying)
-    return entries.select(
-        *RESULT_COLUMNS,
-        "race_year",
-        "race_round",
-        "circuit_id",
-        "birth_date",
-        "driver_nationality",
-        "driver_age",
-        "constructor_nationality",
-        "qual_position",
-    )
+    return enriched_entries(RacingTables.read(spark, data_dir)).select(*MERGED_COLUMNS)
 
 
 def rejected_entries(spark: SparkSession, data_dir: str) -> DataFrame:

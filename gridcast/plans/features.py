@@ -7,14 +7,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.models.classifier import feature_array
+from gridcast.models.examples import feature_array
 from gridcast.operators.encoding import CODES_SCHEMA, NO_CODE, apply_codes, fit_codes
 from gridcast.operators.joins import narrow_to
 from gridcast.operators.sizing import gather, reads_little
 from gridcast.plans.entries import (
     ENTRY,
     clean_entries,
+    enriched_entries,
     has_all_features,
+    is_clean,
     newest_season,
     with_constructor,
     with_qualifying,
@@ -108,11 +110,14 @@ class StoredFeatures(NamedTuple):
     @classmethod
     def of(cls, tables: RacingTables) -> StoredFeatures:
         """Join the tables once. The codes are fitted on the stored outcome, not by a second set of joins."""
-        entries = with_qualifying(entries_with_nationalities(tables), tables.qualifying)
         unencoded = [name.replace("_nat_code", "_nationality") for name in _COLUMNS]
-        stored = materialize(with_qualifying_marker(entries).select(*unencoded))
-        codes = fit_nationality_codes(stored)
-        return cls(with_nationality_codes(stored, codes).select(*_COLUMNS), codes)
+        return cls.of_clean(materialize(enriched_entries(tables).where(is_clean()).select(*unencoded)))
+
+    @classmethod
+    def of_clean(cls, entries: DataFrame) -> StoredFeatures:
+        """Encode clean entries that are joined and stored already."""
+        codes = fit_nationality_codes(entries)
+        return cls(with_nationality_codes(with_qualifying_marker(entries), codes).select(*_COLUMNS), codes)
 
 
 def stored_model_rows(tables: RacingTables) -> DataFrame:

@@ -1,5 +1,6 @@
 """Studies of the class-balanced logistic model: its coefficients, its penalty, and how steady it is."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from gridcast.functions.metrics import linear_log_odds, log_loss_of_odds, sigmoi
 from gridcast.functions.numbers import double_array
 from gridcast.models.logistic_family import LogisticFamily, LogisticFit, Variant
 from gridcast.operators.classification import roc_area
+from gridcast.operators.profiling import lower_medians
 from gridcast.operators.reshape import as_rows
 from gridcast.operators.sampling import stratified_folds
 from gridcast.plans.entries import newest_season
@@ -54,8 +56,8 @@ def cross_validated_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = stratified_folds(stored_model_rows(tables), "winner", "result_id", FOLDS)
     family = _family(rows, segment=F.col("fold"))
     fits = family.fit([Variant(set(family.segments) - {fold}) for fold in family.segments])
-    log_odds = _log_odds_by("fold", dict(zip(family.segments, fits, strict=True)))
-    scored = with_prediction(rows.withColumn(SCORE, sigmoid(log_odds)))
+    scored = _with_log_odds(rows, "fold", dict(zip(family.segments, fits, strict=True)))
+    scored = with_prediction(scored.withColumn(SCORE, sigmoid(F.col("log_odds"))))
     return scored.select("result_id", "fold", F.col("winner").alias(LABEL), "predicted_winner", SCORE)
 
 
@@ -63,29 +65,44 @@ def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay yearly retraining: test each season on a model of all earlier ones, never of a later race."""
     rows = stored_model_rows(RacingTables.read(spark, data_dir))
     seasons = _family(rows, segment=F.col("race_year"))
-    histories = {year: seasons.segments[:index] for index, year in enumerate(seasons.segments)}
+    histories = {year: range(seasons.segments[0], year) for year in seasons.segments}
     years = [year for year, history in histories.items() if all(seasons.class_sizes(history).values())]
     fits = dict(zip(years, seasons.fit([Variant(histories[year]) for year in years]), strict=True))
-    train_rows = _choose("race_year", {year: F.lit(fit.row_count) for year, fit in fits.items()}, "bigint")
-    scored = rows.where(F.col("race_year").isin(years)).withColumns(
-        {"train_rows": train_rows, "log_odds": _log_odds_by("race_year", fits)}
+    return _held_out_quality(_with_log_odds(rows, "race_year", fits), ["race_year", "train_rows"])
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain every entry's score by how far each feature moves its log-odds from those of a typical entry.
+
+    The typical entry has the lower median of every feature. `top_feature` moves the score the most.
+    """
+    rows = stored_model_rows(RacingTables.read(spark, data_dir))
+    [fit] = _family(rows, segment=F.lit(0)).fit([Variant([0])])
+    *slopes, intercept = fit.coefficients
+    terms = list(zip(FEATURES, slopes, lower_medians(rows, FEATURES), strict=True))
+    base = math.fsum([intercept, *(slope * typical for _, slope, typical in terms)])
+    # Two 64-bit ids may lie further apart than a bigint holds, or closer together than doubles can tell.
+    moves = [slope * (F.col(name).cast("decimal(20)") - typical) for name, slope, typical in terms]
+    sizes = F.array(*map(F.abs, moves))
+    top_position = F.array_position(sizes, F.array_max(sizes)).cast("int")
+    return rows.select(
+        "result_id",
+        sigmoid(sum(moves, F.lit(base))).alias(SCORE),
+        F.lit(base).alias("base_log_odds"),
+        F.array(*(move + 0.0 for move in moves)).alias("contributions"),
+        F.element_at(F.lit(list(FEATURES)), top_position).alias("top_feature"),
     )
-    return _held_out_quality(scored, ["race_year", "train_rows"])
 
 
 def _family(rows: DataFrame, segment: Column) -> LogisticFamily:
     return LogisticFamily(rows, FEATURES, "winner", segment)
 
 
-def _choose(segment: str, choices: Mapping[int, Column], type_name: str) -> Column:
-    table = F.create_map(*(part for key, value in choices.items() for part in (F.lit(key), value)))
-    return table.cast(f"map<int, {type_name}>")[F.col(segment)]
-
-
-def _log_odds_by(segment: str, fits: Mapping[int, LogisticFit]) -> Column:
-    """Each row's log-odds under the fit that belongs to its segment."""
-    coefficients = {key: double_array(fit.coefficients) for key, fit in fits.items()}
-    return linear_log_odds(FEATURES, _choose(segment, coefficients, "array<double>"))
+def _with_log_odds(rows: DataFrame, segment: str, fits: Mapping[int, LogisticFit]) -> DataFrame:
+    """The rows whose segment has a fit, with their `log_odds` under it and its number of `train_rows`."""
+    models = [(key, fit.row_count, fit.coefficients) for key, fit in fits.items()]
+    table = literal_frame(rows.sparkSession, models, f"{segment} int, train_rows bigint, model array<double>")
+    return rows.join(table, segment).withColumn("log_odds", linear_log_odds(FEATURES, F.col("model")))
 
 
 def _held_out_quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file at the location."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isFile()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, path = hadoop_path(spark, location)
@@ -28,3 +34,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder to a location that does not exist yet, on the same storage or another."""
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(*hadoop_path(spark, source), *hadoop_path(spark, target), False, spark._jsc.hadoopConfiguration())
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new location on the same storage, at which it appears all at once."""
+    file_system, path = hadoop_path(spark, target)
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(hadoop_path(spark, source)[1], path):
+        raise OSError(f"Could not move {source} to {target}")

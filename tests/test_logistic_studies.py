@@ -9,6 +9,7 @@ from gridcast.plans import entries_sql
 from gridcast.plans.features import FEATURES
 from gridcast.plans.logistic_studies import (
     cross_validated_logistic,
+    explain_predictions,
     logistic_coefficients,
     regularization_sweep,
     season_backtest,
@@ -32,7 +33,7 @@ def rows(folder):
 @pytest.fixture(scope="module")
 def outcomes(spark, folder):
     jobs = [logistic_coefficients, regularization_sweep, cross_validated_logistic, season_backtest]
-    return run_jobs(spark, jobs, folder)
+    return run_jobs(spark, [*jobs, explain_predictions], folder)
 
 
 def exact_fit(rows, c=1.0):
@@ -80,6 +81,17 @@ def test_backtest(outcomes, rows):
         assert figures == pytest.approx(expected, rel=1e-7)
 
 
+def test_explanations(outcomes, rows):
+    found = rows.merge(outcomes[explain_predictions].result().to_pandas(), how="outer")
+    exact = exact_fit(rows)
+    typical = np.sort(rows[COLUMNS], axis=0)[(len(rows) - 1) // 2]
+    contributions = np.stack(found.contributions)
+    np.testing.assert_allclose(contributions, (found[COLUMNS] - typical) * exact.slopes, rtol=1e-6)
+    np.testing.assert_allclose(found.base_log_odds, exact.log_odds([typical])[0], atol=1e-7)
+    np.testing.assert_allclose(found.predicted_proba, exact.probability(found[COLUMNS]), atol=1e-7)
+    assert found.top_feature.tolist() == [FEATURES[index] for index in np.abs(contributions).argmax(axis=1)]
+
+
 @pytest.mark.parametrize("huge", [9 * 10**9, 2**62, -(2**62)])
 def test_a_huge_id_and_a_constant_feature_do_not_stall_the_search(spark, huge):
     rows = spark.range(400).selectExpr(
