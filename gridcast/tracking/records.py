@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridcast.functions.numbers import is_finite
 from gridcast.operators.ranking import latest_per_key
 
-RUNNING, FINISHED, FAILED = "RUNNING", "FINISHED", "FAILED"
+RUNNING, FINISHED, FAILED, KILLED = "RUNNING", "FINISHED", "FAILED", "KILLED"
 MODEL, CONFUSION_MATRIX, ROC_CURVE = ARTIFACTS = ("model", "confusion_matrix", "roc_curve")
 PARAM_KEYS = ["run_id", "param_key"]
 RUN_ORDER = ["started_at", "run_id"]

@@ -1,8 +1,8 @@
 """The run store: experiments, runs, parameters, metrics and artifacts under one root folder.
 
 Every write takes a DataFrame, so recording a million runs costs as few jobs as recording one. Writes only
-add folders, so several runs can log at the same time. A run's row in `runs` is written last: whoever sees it
-as finished also sees everything that it logged.
+add folders, so several runs can log at the same time, and old folders are rolled up, so a read lists few of
+them. A run's row in `runs` is written last: whoever sees it as finished also sees everything that it logged.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from gridcast.concurrency import run_concurrently
 from gridcast.functions.dates import timestamp_literal, utc_now
 from gridcast.operators.joins import lookup
-from gridcast.operators.reshape import conform
 from gridcast.scratch import materialize
+from gridcast.sources.appends import FAN_OUT, AppendTable
 from gridcast.sources.files import exists
 from gridcast.sources.literals import literal_frame
 from gridcast.sources.tables import SCHEMAS
@@ -30,8 +30,10 @@ from gridcast.tracking.records import (
     FAILED,
     FINISHED,
     PARAM_KEYS,
+    RUN_ORDER,
     RUNNING,
     current_metrics,
+    finished_runs,
     located_artifacts,
     settled_params,
 )
@@ -45,6 +47,7 @@ class RunStore:
 
     spark: SparkSession
     root: str
+    fan_out: int = FAN_OUT
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> RunStore:
@@ -53,16 +56,17 @@ class RunStore:
             raise FileNotFoundError(f"There is no run store at {root}")
         return cls(spark, root)
 
+    def table(self, name: str) -> AppendTable:
+        """The storage of one of the store's tables."""
+        return AppendTable(self.spark, f"{self.root}/{name}", _SCHEMAS[name], self.fan_out)
+
     def read(self, table: str) -> DataFrame:
         """One of the store's tables as it is now; empty if nothing was written to it yet."""
-        path = f"{self.root}/{table}.parquet"
-        if not exists(self.spark, path):
-            return literal_frame(self.spark, [], _SCHEMAS[table])
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(path, recursiveFileLookup=True)
+        return self.table(table).read()
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows as they are, for example to import another store's history."""
-        conform(rows, _SCHEMAS[table]).write.parquet(f"{self.root}/{table}.parquet/{uuid4().hex}")
+        self.table(table).append(rows)
 
     def append_values(self, table: str, rows: Sequence[tuple]) -> None:
         """Add a few rows given as Python values, in one file."""
@@ -73,6 +77,11 @@ class RunStore:
         ended = self.read("runs")
         return ended.unionByName(self.read("run_starts").join(ended, "run_id", "left_anti"))
 
+    def newest_finished_run(self) -> str | None:
+        """The id of the finished run that started last, if there is any."""
+        newest = finished_runs(self.read("runs")).orderBy(*map(F.desc, RUN_ORDER)).first()
+        return newest.run_id if newest else None
+
     def ensure_experiments(self, requests: DataFrame) -> None:
         """Add each `experiment_name` that is not stored yet, once. Stored experiments keep their ids.
 
