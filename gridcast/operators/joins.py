@@ -1,12 +1,14 @@
 """Enriching rows from a table that has one row per key, in ways that stand a hot key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.operators.sizing import reads_little, shuffle_partitions, source_bytes
 
+MOST_BROADCAST_KEYS = 2_000_000
+
 _MOST_SOURCE_BYTES_PER_HASH_TABLE = 16 * 1024**2
 
 
@@ -43,6 +45,25 @@ def narrow_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFra
     return table.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
 
 
+def batch_filter(
+    batch: DataFrame, keys: Sequence[str], most_keys: int = MOST_BROADCAST_KEYS
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that drops, without a shuffle, the rows of a long history that the batch cannot match.
+
+    The range of each numeric key reaches the scan, which skips the row groups outside it. The keys themselves
+    are broadcast if the batch has at most `most_keys` rows; a greater batch is worth the shuffle of a join.
+    """
+    known = batch.select(*keys).dropna()
+    size, *ranges = known.agg(F.count("*"), *(F.array(F.min(key), F.max(key)) for key in keys)).first()
+
+    def narrow(history: DataFrame) -> DataFrame:
+        for key, (least, greatest) in zip(keys, ranges, strict=True):
+            history = history.where(F.col(key).between(least, greatest))
+        return history.join(F.broadcast(known), list(keys), "left_semi") if size <= most_keys else history
+
+    return narrow
+
+
 def _join_on(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, conditions: Sequence[str]
 ) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.concurrency import run_concurrently
-from gridcast.functions.dates import timestamp_literal, utc_now
 from gridcast.operators.changes import row_changes
 from gridcast.operators.ranking import latest_per_key
 from gridcast.plans.deliveries import DeliveryStore
@@ -47,24 +46,25 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, root: str, tables: RacingTables) -> None:
         """Open the store, first building it from the tables if it does not exist."""
-        schema = f"{FEATURE_SCHEMA}, change_kind string, changed_at timestamp_ntz"
+        schema = f"{FEATURE_SCHEMA}, change_kind string, load_no bigint"
         self._tables = tables
         self._codes = saved_codes(spark, f"{root}/codes", entries_with_nationalities(tables))
-        self._table = UpsertTable(spark, f"{root}/features", schema, ["result_id"], ["changed_at"])
-        originals = {"change_kind": F.lit("added"), "changed_at": F.lit(None)}
+        self._table = UpsertTable(spark, f"{root}/features", schema, ["result_id"], ["load_no"])
+        originals = {"change_kind": F.lit("added"), "load_no": F.lit(None)}
         self._table.seed(build_features(tables, self._codes).withColumns(originals))
 
     def read(self) -> DataFrame:
         """The present feature rows."""
-        return self._table.read().where(F.col("change_kind") != "removed").drop("change_kind", "changed_at")
+        return self._table.read().where(F.col("change_kind") != "removed").drop("change_kind", "load_no")
 
     def refresh(self, corrected_results: DataFrame) -> DataFrame:
         """Rebuild the features of just these results, store what differs, and return those changes."""
         old = self.read().join(corrected_results, "result_id", "left_semi")
         new = build_features(self._tables._replace(results=corrected_results), self._codes)
-        changes = row_changes(old, new, "result_id").withColumn("changed_at", timestamp_literal(utc_now()))
+        load_no = F.lit(self._table.next_load_number())
+        changes = row_changes(old, new, "result_id").withColumn("load_no", load_no)
         stored = self._table.upsert(changes, unique_keys=True)
-        return stored.select(*changes.columns).drop("changed_at")
+        return stored.select(*changes.columns).drop("load_no")
 
 
 def merge_result_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ is overwritten or removed. Each table expects one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,6 +76,17 @@ class UpsertTable:
         untouched = snapshot.join(changed_keys, keys, "left_anti")
         return untouched.unionByName(self._latest(contested)).select(*changes.columns)
 
+    def read_part(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The present rows that `narrow` keeps, before any shuffle. It must treat a key's versions alike."""
+        snapshot_paths, change_paths = self._live_loads()
+        kept = narrow(self._scan(snapshot_paths + change_paths))
+        return self._latest(kept) if change_paths else kept
+
+    def next_load_number(self) -> int:
+        """A number above that of every load so far, and so a version that needs no clock."""
+        begun = self._folders()
+        return int(begun[-1]["number"]) + 1 if begun else 0
+
     def _keep_loads_few(self) -> None:
         """Merge the changes now and then, and into the snapshot only once they are worth rewriting it for."""
         snapshot_paths, change_paths = self._live_loads()
@@ -98,8 +109,7 @@ class UpsertTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        begun = self._folders()
-        path = f"{self.root}/{int(begun[-1]['number']) + 1 if begun else 0:010d}-{kind}"
+        path = f"{self.root}/{self.next_load_number():010d}-{kind}"
         writer = conform(rows, self.schema).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         return self._scan([path])

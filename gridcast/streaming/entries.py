@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridcast.operators.joins import lookup_aggregate
-from gridcast.plans.entries import ENTRY, best_positions, started_from_grid
+from gridcast.operators.joins import batch_filter, lookup_aggregate
+from gridcast.plans.entries import ENTRY, RESULT_COLUMNS, best_positions, started_from_grid
 from gridcast.plans.features import with_qualifying_marker
-from gridcast.plans.scores import SCORE
 from gridcast.plans.training import score_entries, train_before_newest_season
-from gridcast.scratch import scratch_dir
+from gridcast.scratch import materialize, scratch_dir
 from gridcast.sources.tables import RacingTables, stream_table
 from gridcast.sources.upserts import UpsertTable
-from gridcast.streaming.running import await_all, resumable, start_batches
-from gridcast.tracking.records import RUN_ORDER, finished_runs
+from gridcast.streaming.running import await_all, start_batches
 from gridcast.tracking.saved_models import DeployableModel, load_model
 from gridcast.tracking.store import RunStore
 
@@ -42,11 +40,20 @@ class QualifiedEntries:
         """Take in new entries, whose ids are distinct, and new qualifying records."""
         arrived = self._positions.upsert(best_positions(qualifying).dropna(), unique_keys=True)
         if self._entries.exists():
-            stored = self._entries.read().withColumnRenamed("qual_position", "held")
-            matched = lookup_aggregate(stored, arrived, ENTRY, "inner")
-            self._entries.upsert(matched.where("held IS NULL OR qual_position < held"), unique_keys=True)
-        added = lookup_aggregate(entries.select(*_ENTRY_COLUMNS), self._positions.read(), ENTRY)
-        self._entries.upsert(added, unique_keys=True)
+            self._entries.upsert(self.improved_by(arrived), unique_keys=True)
+        self._entries.upsert(self.with_best_position(entries), unique_keys=True)
+
+    def improved_by(self, positions: DataFrame) -> DataFrame:
+        """The stored entries to which the positions bring a better one. The others are not shuffled."""
+        stored = self._entries.read_part(batch_filter(positions, ENTRY))
+        held = stored.withColumnRenamed("qual_position", "held")
+        matched = lookup_aggregate(held, positions, ENTRY, "inner")
+        return matched.where("held IS NULL OR qual_position < held")
+
+    def with_best_position(self, entries: DataFrame) -> DataFrame:
+        """The entries with their stored position. The positions of other entries are not shuffled."""
+        positions = self._positions.read_part(batch_filter(entries, ENTRY))
+        return lookup_aggregate(entries.select(*_ENTRY_COLUMNS), positions, ENTRY)
 
     def read(self) -> DataFrame:
         """The entries; those still without a position show the usual marker."""
@@ -70,14 +77,29 @@ def start_entry_qualifying(
 def start_entry_scoring(
     model: DeployableModel, tables: RacingTables, root: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Score the stream `tables.results` against the four static tables, appending to `<root>/scores`."""
-    scores = score_entries(model, tables).select("result_id", *ENTRY, "predicted_winner", SCORE)
-    return resumable(scores, f"{root}/checkpoint", interval).format("parquet").start(f"{root}/scores")
+    """Score the stream `tables.results` against the four static tables, appending to `<root>/scores`.
+
+    Qualifying is reduced to the best positions once per start, not for every batch.
+    """
+    best = best_positions(tables.qualifying).withColumnRenamed("qual_position", "qualifying_position")
+    static, scores = tables._replace(qualifying=materialize(best)), _entry_scores(best.sparkSession, root)
+
+    def apply(batch: DataFrame) -> None:
+        scores.upsert(score_entries(model, tables_for_batch(static, batch)), unique_keys=True)
+
+    return start_batches(tables.results.select(*RESULT_COLUMNS), apply, f"{root}/checkpoint", interval)
+
+
+def tables_for_batch(tables: RacingTables, results: DataFrame) -> RacingTables:
+    """A batch of results with only the races, drivers and qualifying that it can match."""
+    keys = {"races": ["race_id"], "drivers": ["driver_id"], "qualifying": ENTRY}
+    narrowed = {name: batch_filter(results, keys[name])(getattr(tables, name)) for name in keys}
+    return tables._replace(results=results, **narrowed)
 
 
 def read_entry_scores(spark: SparkSession, root: str) -> DataFrame:
     """The scores of all completed batches."""
-    return spark.read.schema(_SCORES_SCHEMA).parquet(f"{root}/scores")
+    return _entry_scores(spark, root).read()
 
 
 def stream_entry_qualifying(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,8 +114,11 @@ def stream_entry_scoring(spark: SparkSession, data_dir: str, output_dir: str | N
     """Score results as they arrive with a saved model, which the first start fits on the earlier seasons."""
     root = output_dir or scratch_dir(spark, "entry-scores")
     store, tables = RunStore(spark, f"{root}/runs"), RacingTables.read(spark, data_dir)
-    deployed = finished_runs(store.read("runs")).orderBy(*map(F.desc, RUN_ORDER)).first()
-    run_id = deployed.run_id if deployed else train_before_newest_season(store, tables)[0]
+    run_id = store.newest_finished_run() or train_before_newest_season(store, tables)[0]
     arriving = tables._replace(results=stream_table(spark, data_dir, "results"))
     await_all(start_entry_scoring(load_model(store, run_id), arriving, root))
     return read_entry_scores(spark, root)
+
+
+def _entry_scores(spark: SparkSession, root: str) -> UpsertTable:
+    return UpsertTable(spark, f"{root}/scores", _SCORES_SCHEMA, ["result_id"])

@@ -1,5 +1,6 @@
 """Publishing and monitoring a stream of scores."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from gridcast.operators.reshape import conform
 from gridcast.plans.publishing import PREDICTION_SCHEMA, PredictionTables
 from gridcast.plans.scores import LABEL, is_usable, with_prediction
 from gridcast.scratch import scratch_dir
-from gridcast.session import settings
+from gridcast.session import separate_session
 from gridcast.sources.tables import stream_table
 from gridcast.sources.upserts import UpsertTable
 from gridcast.streaming.running import await_all, resumable, start_batches
@@ -23,7 +24,7 @@ STATE_PARTITIONS = 8
 def start_publishing(
     scores: DataFrame, tables: PredictionTables, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Append each model's usable scores to its table, which no batch job may append to as well.
+    """Append each model's usable scores to its table. A table with rows from a batch job is a ValueError.
 
     Spark's file sink logs the files of each batch, so a replayed batch adds nothing, while rows that are
     repeated in the input stay repeated. The checkpoint lies in the table's folder: resetting the table
@@ -32,6 +33,8 @@ def start_publishing(
     predictions = conform(with_prediction(scores.where(is_usable())), PREDICTION_SCHEMA)
     tables.ensure()
     schema, queries = tables.schema, []
+    for table in tables.names.values():
+        schema.require_open_to_stream(table)
     for model, table in tables.names.items():
         rows = predictions.where(F.col("model_name") == model)
         writer = resumable(rows, f"{schema.folder_of(table)}/_checkpoint", interval)
@@ -39,16 +42,24 @@ def start_publishing(
     return queries
 
 
-def start_daily_counts(scores: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
-    """Keep five counters per model and UTC day in Spark's state, and store those that a batch changes."""
+def start_daily_counts(
+    spark: SparkSession,
+    open_scores: Callable[[SparkSession], DataFrame],
+    root: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep five counters per model and UTC day in Spark's state, and store those that a batch changes.
+
+    Every state partition is committed at every batch, and a query takes their number from its session. So
+    the stream of scores is opened in a session of its own.
+    """
+    scores = open_scores(separate_session(spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}))
     labelled = with_prediction(scores).withColumn("usable_label", F.when(is_usable(), F.col(LABEL)))
     counts = confusion_counts("usable_label", "predicted_winner")
     days = labelled.groupBy("model_name", F.col("scored_at").cast("date").alias("score_date"))
     totals = days.agg(F.count("*").alias("all_rows"), *counts.values())
-    store = partial(_daily_counts(scores.sparkSession, root).upsert, unique_keys=True)
-    # Every state partition is committed at every batch, and a query takes their number from this setting.
-    with settings(scores.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
-        return start_batches(totals, store, f"{root}/checkpoint", interval)
+    store = partial(_daily_counts(spark, root).upsert, unique_keys=True)
+    return start_batches(totals, store, f"{root}/checkpoint", interval)
 
 
 def read_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +86,8 @@ def stream_publish_predictions(spark: SparkSession, data_dir: str, schema: str |
 def stream_daily_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monitor the deployed models from the stream of scores: daily volume, unusable rows and metrics."""
     root = output_dir or scratch_dir(spark, "daily-metrics")
-    await_all(start_daily_counts(stream_table(spark, data_dir, "scored_entries"), root))
+    open_scores = partial(stream_table, data_dir=data_dir, name="scored_entries")
+    await_all(start_daily_counts(spark, open_scores, root))
     return read_daily_metrics(spark, root)
 
 

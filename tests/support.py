@@ -84,6 +84,20 @@ class Outcome(NamedTuple):
         return pd.DataFrame(self.rows, columns=[name for name, _ in self.dtypes])
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all the stages of an action write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        return context.dagScheduler().nextStageId()
+
+    first = next_stage()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = (context.statusStore().lastStageAttempt(stage) for stage in range(first, next_stage()))
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def run_jobs(spark: SparkSession, jobs: Iterable[Callable], folder: str) -> dict[Callable, Future[Outcome]]:
     """Run jobs side by side, since on small tables each of them mostly waits for Spark."""
     with ThreadPoolExecutor(6) as pool:
