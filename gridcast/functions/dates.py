@@ -5,13 +5,16 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ISO_PATTERN = "yyyy-MM-dd"
+
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def parse_date(text: Column, pattern: str | None = None) -> Column:
-    """Read a real date written exactly as `yyyy-MM-dd`, or in the given pattern; anything else is null."""
-    if pattern:
-        return F.try_to_date(text, pattern)
+def parse_date(text: Column, pattern: str = ISO_PATTERN) -> Column:
+    """Read a real date written exactly in the pattern; anything else is null."""
+    if pattern != ISO_PATTERN:
+        date = F.try_to_date(text, pattern)
+        return F.when(F.date_format(date, pattern) == text, date)
     # A cast alone would also take "1985", "1985-1-7", padding and a trailing time.
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 

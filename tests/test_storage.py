@@ -1,5 +1,6 @@
 """CSV files, catalog tables, upsert tables and scratch folders."""
 
+import csv
 import itertools
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,6 +9,7 @@ from uuid import uuid4
 import pytest
 
 from gridcast import scratch
+from gridcast.operators.profiling import column_profile
 from gridcast.session import settings
 from gridcast.sources.catalog import CatalogSchema
 from gridcast.sources.csv_files import read_csv, write_csv
@@ -18,9 +20,11 @@ from tests.support import Outcome, assert_same_rows
 VERSIONED = "id int, version int, text string"
 
 
-def test_text_survives_a_csv_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("with_line_breaks", [True, False])
+def test_text_survives_a_csv_round_trip(spark, tmp_path, with_line_breaks):
     texts = [" padded ", 'say "hi", twice', "back\\", "two\nlines", "cr\rlf\r\n", "#1", "e\u0301", "text"]
     texts += map("".join, itertools.product(' ,"\\\r\n\t\0\ufeffx', repeat=3))
+    texts = [text for text in texts if with_line_breaks or not {"\r", "\n"} & set(text)]
     rows = [(2**62 + n, n / 4, text, " 1985-01-07") for n, text in enumerate(texts)]
     missing = [(None, None, None, None), (1, None, "", r"\N")]
     frame = literal_frame(spark, rows + missing, "id bigint, points double, text string, dob string")
@@ -30,6 +34,23 @@ def test_text_survives_a_csv_round_trip(spark, tmp_path):
     assert_same_rows(read.collect(), [*rows, (None, None, None, None), (1, None, None, None)])
 
 
+@pytest.mark.parametrize(("last_remark", "is_split"), [('say "hi", twice', True), ('a "b"\nc', False)])
+def test_one_file_takes_many_tasks_unless_a_quote_spans_lines(spark, tmp_path, last_remark, is_split):
+    rows = [*((number, f"lap {number}, dry") for number in range(5_000)), (5_000, last_remark)]
+    with open(tmp_path / "results.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "remark"), *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        read = read_csv(spark, file.name)
+        assert (read.rdd.getNumPartitions() > 4) == is_split
+        assert_same_rows(read.collect(), rows)
+
+
+def test_columns_are_profiled_exactly(spark):
+    rows = [(2**62, "a", None), (2**62 + 1, "a ", None), (None, "a", None), (None, None, None)]
+    profile = column_profile(literal_frame(spark, rows, "id bigint, text string, empty bigint")).collect()
+    assert profile == [("id", "bigint", 4, 2, 2), ("text", "string", 4, 1, 2), ("empty", "bigint", 4, 4, 0)]
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_the_null_marker_keeps_a_column_numeric(spark, tmp_path, multiline):
     path = tmp_path / "positions.csv"

@@ -4,9 +4,14 @@ import pytest
 
 from gridcast import cli
 from gridcast.models import recipes
-from gridcast.plans import entries_sql, evaluation_sql, run_reports
+from gridcast.plans import entries_sql, evaluation_sql, profiles_sql, run_reports
+from gridcast.plans.entries import enriched_entries
+from gridcast.plans.profiles import profile_sources
 from gridcast.plans.publishing import PredictionTables
 from gridcast.plans.winner_job import run_winner_job
+from gridcast.sources.csv_files import feature_sources, read_csv_sources
+from gridcast.sources.tables import RacingTables
+from tests.awkward_tables import write_tables
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, to_pandas
 
 # The five tables under the headers that public racing data sets use.
@@ -49,6 +54,13 @@ def test_train_fail_retrain_and_score(spark, sample_dir, csv_dir, tmp_path, caps
         [(model, run_id, held_out.row_count, held_out.winners) for model, run_id in report.run_ids.items()],
     )
     assert report.preview.count() == 10
+    assert_matches_sql(report.class_balance, sample_dir, profiles_sql.CLASS_BALANCE, ordered=True)
+    stages = {row.stage: row for row in report.stages.collect()}
+    for stage, row_count, _ in run_sql(sample_dir, profiles_sql.TABLE_SHAPES).fetchall():
+        assert stages[stage].row_count == row_count
+    assert stages["qualifying"][2:] == (4, *[None] * 6) and len(stages) == 12
+    assert stages["test"][3:6] == stages["predictions_rf"][3:6]
+    assert stages["test"].win_rate == held_out.win_rate
 
     runs = {run.run_id: run for run in run_reports.run_overview(spark, store_dir).collect()}
     assert sorted(run.run_status for run in runs.values()) == ["FAILED"] + ["FINISHED"] * 4
@@ -57,6 +69,7 @@ def test_train_fail_retrain_and_score(spark, sample_dir, csv_dir, tmp_path, caps
     for model, run_id in report.run_ids.items():
         compared = {row.metric: row[model] for row in report.comparison.collect()}
         assert compared == pytest.approx(runs[run_id].metrics, abs=5e-5)
+        assert stages[tables.names[model]].roc_auc == pytest.approx(runs[run_id].metrics["roc_auc"])
 
     scores = str(tmp_path / "scores")
     cli.main(["score", *folders, "--run-id", report.run_ids["RandomForest"], "--save", scores])
@@ -64,6 +77,36 @@ def test_train_fail_retrain_and_score(spark, sample_dir, csv_dir, tmp_path, caps
     assert_matches_sql(scored_ids, sample_dir, f"SELECT result_id FROM ({entries_sql.MODEL_ROWS})")
 
 
+def test_the_caller_chooses_models_table_names_and_format(spark, csv_dir, tmp_path, capsys):
+    schema = PredictionTables.in_schema(spark).schema
+    places = ["--sources", csv_dir, "--store", str(tmp_path), "--schema", schema.name]
+    cli.main(["train", *places, "--logistic-table=wins", "--forest-table=", "--table-format=ORC"])
+    assert schema.table_names() == ["wins"] and "orc|" in capsys.readouterr().out
+    assert {file.rpartition(".")[2] for file in schema.read("wins").inputFiles()} == {"orc"}
+
+
+def test_other_date_patterns_and_null_ids_that_match(spark, tmp_path):
+    dates = ["1985-01-07", "07/01/1986", "7/1/1987", "07/01/1988 ", "30/02/1989"]
+    folder = write_tables(
+        tmp_path,
+        results=[(number, None, number or None, None, *[None] * 7) for number in range(len(dates))],
+        races=[(None, 2020, 1, 1, None, None)],
+        drivers=[(number or None, text, None, None) for number, text in enumerate(dates)],
+        constructors=[(None, "Avel", None)],
+    )
+    tables = feature_sources(RacingTables.read(spark, folder), ["yyyy-MM-dd", "dd/MM/yyyy"])
+    matched, plain = (enriched_entries(tables, match).sort("result_id").collect() for match in (True, False))
+    assert [row.driver_age for row in matched] == [35, 34, None, None, None]
+    assert {row.constructor_nationality for row in matched} == {"Avel"}
+    assert {(row.driver_age, row.constructor_nationality) for row in plain} == {(None, None)}
+
+
+def test_every_column_of_the_sources_is_profiled(spark, sample_dir, csv_dir):
+    profile = {row[:2]: row[2:] for row in profile_sources(read_csv_sources(spark, csv_dir)).collect()}
+    sql = "SELECT 'int', count(*), count(*) - count(grid), count(DISTINCT grid) FROM results"
+    assert len(profile) == 25 and profile["results", "grid"] == run_sql(sample_dir, sql).fetchone()
+
+
 def test_any_job_can_be_listed_and_run(spark, sample_dir, tmp_path, capsys):
     cli.main(["list"])
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
