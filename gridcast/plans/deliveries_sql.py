@@ -1,6 +1,12 @@
 """The validation and merging of delivered lines restated in DuckDB's SQL."""
 
-from gridcast.plans.entries_sql import CLEAN_ENTRIES, FEATURE_TABLE, NATIONALITY_CODES, features_of
+from gridcast.plans.entries_sql import (
+    CLEAN_ENTRIES,
+    FEATURE_TABLE,
+    MODEL_ROWS,
+    NATIONALITY_CODES,
+    features_of,
+)
 
 _RESULT = "result_id, race_id, driver_id, constructor_id, grid, position_order, points, laps"
 _NINE_FIELDS = "^" + ",".join(['("(?:[^"]|"")*"|[^,"]*)'] * 9) + "$"
@@ -95,3 +101,20 @@ FROM (FROM rebuilt EXCEPT FROM stored)
 UNION ALL
 SELECT result_id, 'removed', * EXCLUDE (result_id) FROM stored ANTI JOIN rebuilt USING (result_id)
 """
+
+_FEATURE_VALUES = """
+[grid, qual_position, constructor_id, circuit_id, race_year, race_round, driver_age,
+ driver_nat_code, constructor_nat_code]
+"""
+
+CORRECTED_MODEL_ROWS = f"""
+WITH codes AS ({NATIONALITY_CODES}),
+original AS (SELECT result_id, {_FEATURE_VALUES} AS old_values, winner AS old_winner FROM ({MODEL_ROWS})),
+corrected AS ({MERGED_RESULTS}),
+rebuilt AS (WITH results AS (FROM corrected) {features_of(CLEAN_ENTRIES, "FROM codes")}),
+complete AS (FROM rebuilt WHERE COLUMNS(*) IS NOT NULL)
+SELECT complete.*,
+       CASE WHEN old_winner IS NULL THEN 'added' WHEN old_values <> {_FEATURE_VALUES} THEN 'rescored'
+            WHEN old_winner <> winner THEN 'relabelled' ELSE 'kept' END AS change_kind
+FROM complete LEFT JOIN original USING (result_id)
+"""

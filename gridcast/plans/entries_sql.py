@@ -123,3 +123,23 @@ SELECT winner, n AS train_rows, sum(n) OVER () / (2 * n) AS class_weight, sum(n)
 FROM ({_SPLIT_SIZES})
 WHERE split_name = 'train'
 """
+
+PRE_RACE_FORM = """
+WITH starts AS (FROM results JOIN races USING (race_id) WHERE grid > 0 AND race_date IS NOT NULL),
+of_driver AS (
+    SELECT own.result_id, own.race_date, count(past.result_id) AS driver_starts,
+           count(*) FILTER (past.position_order = 1) AS driver_wins,
+           (own.race_date - max(past.race_date))::INT AS days_since_start,
+           list_avg(list(past.position_order ORDER BY past.race_date DESC, past.result_id DESC)[:5])
+               AS recent_position
+    FROM starts own LEFT JOIN starts past ON past.driver_id = own.driver_id AND past.race_date < own.race_date
+    GROUP BY own.result_id, own.race_date),
+of_team AS (
+    SELECT own.result_id, count(past.result_id) AS team_starts,
+           count(*) FILTER (past.position_order = 1) AS team_wins
+    FROM starts own LEFT JOIN starts past
+      ON past.constructor_id = own.constructor_id
+     AND past.race_date < own.race_date AND past.race_date >= own.race_date - 365
+    GROUP BY own.result_id)
+FROM of_driver JOIN of_team USING (result_id)
+"""
