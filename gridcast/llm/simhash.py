@@ -116,7 +116,10 @@ def _members(docs: DataFrame, member: Column, shingle_words: int, max_distance:
 
 
 def _tiles(postings: DataFrame, block_size: int) -> DataFrame:
-    """Gather each shard's fingerprints. A crowded shard is hashed into blocks, and any two make a tile."""
+    """Gather each shard's fingerprints. A crowded shard is hashed into blocks, and any two make a tile.
+
+    Sorted, a tile gives the same forest when its task is run again, so that old and new output fit together.
+    """
     sizes = postings.groupBy("mask", "key").count().where(F.col("count") > block_size)
     crowded = materialize(sizes.select("mask", "key", F.ceil(F.col("count") / block_size).alias("blocks")))
     blocks = F.coalesce("blocks", F.lit(1))
@@ -125,7 +128,7 @@ def _tiles(postings: DataFrame, block_size: int) -> DataFrame:
         postings.join(crowded, ["mask", "key"], "left")
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .groupBy("mask", "key", F.least(own, "other"), F.greatest(own, "other"))
-        .agg(F.collect_list("fingerprint").alias("fingerprints"))
+        .agg(F.sort_array(F.collect_list("fingerprint")).alias("fingerprints"))
         .where(F.size("fingerprints") > 1)
     )
 

@@ -68,6 +68,7 @@ def test_no_link_is_lost_or_invented_however_the_index_is_cut(spark, distance, k
     frame = literal_frame(spark, [(value,) for value in values], "fingerprint bigint")
     links = link_fingerprints(frame, distance, key_bytes, block_size).collect()
     assert groups_of(values, links) == close_groups(values, distance)
+    assert all(root < value for value, root in links)
 
 
 def test_components_of_a_long_path_and_a_hot_node(spark, as_if_large):
