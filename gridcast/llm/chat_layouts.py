@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridcast.llm.batches import computed_column
 from gridcast.llm.columns import text_or_empty, with_fields
@@ -120,6 +121,17 @@ def to_turns(records: DataFrame, column: str = "record", layouts: Sequence[Layou
     return with_fields(records, computed_column(prepare, _FIELDS, text_or_empty(column)))
 
 
+def gather_turns(rows: DataFrame) -> DataFrame:
+    """One row of `conv_id` and `turns` per conversation of a table with a row per `turn`, `role` and `text`.
+
+    A conversation becomes one training text, so like any text it has to fit in a task. Rows go by turn, null
+    last, then by role and text. Null roles and texts become empty, repeats stay, and other columns go.
+    """
+    turn = F.struct(text_or_empty("role").alias("role"), text_or_empty().alias("text"))
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", turn.alias("said"))))
+    return rows.groupBy("conv_id").agg(in_order["said"].alias("turns"))
+
+
 def _field_paths(value: object, path: tuple[str, ...] = ()) -> Iterator[tuple[str, ...]]:
     yield path
     if isinstance(value, dict):

@@ -9,7 +9,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.columns import let, running_totals, with_fields
+from gridcast.llm.columns import let, running_totals, substrings, with_fields
 
 TURN_START, TEXT_START, TURN_END = "<s>", "<|text|>", "</s>"
 # The template's own markers, and the instruction markers that many tokenizers treat as special.
@@ -56,11 +56,7 @@ def read_turns(formatted: Column) -> Column:
 
 def text_under_mask(formatted: Column, loss_spans: Column) -> Column:
     """All that the loss covers, unescaped, with nothing between the spans."""
-
-    def read(span: Column) -> Column:
-        return unescape(F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
-
-    return F.array_join(F.transform(loss_spans, read), "")
+    return unescape(F.array_join(substrings(formatted, loss_spans), ""))
 
 
 def escape(text: Column) -> Column:

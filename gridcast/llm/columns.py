@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 _TOTALS_BLOCK = 256
+_TEXT_BLOCK = 512
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -47,6 +48,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def substrings(text: Column, spans: Column) -> Column:
+    """The text of each span with a `start` and an exclusive `end`, in code points.
+
+    Spark walks a string from its beginning to find a position, so many spans are cut from blocks instead.
+    """
+
+    def cut(blocks: Column, span: Column) -> Column:
+        first, last = ((span[name] / _TEXT_BLOCK).cast("int") for name in ("start", "end"))
+        around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return F.substring(around, span["start"] % _TEXT_BLOCK + 1, span["end"] - span["start"])
+
+    in_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_TEXT_BLOCK}}}+"), 0)
+    return let(in_blocks, lambda blocks: F.transform(spans, lambda span: cut(blocks, span)))
+
+
 def running_totals(numbers: Column) -> Column:
     """For an array of integers, the sum up to and including each element.
 

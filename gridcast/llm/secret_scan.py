@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.columns import let, running_totals, text_or_empty, with_fields
+from gridcast.llm.columns import let, running_totals, substrings, text_or_empty, with_fields
 
 
 class Shape(NamedTuple):
@@ -184,5 +184,4 @@ def _uncovered(text: Column, spans: Column) -> Column:
         F.concat(F.array(F.lit(0)), F.sort_array(spans["end"])).alias("start"),
         F.concat(spans["start"], F.array(F.length(text) + 1)).alias("end"),
     )
-    open_gaps = F.filter(gaps, lambda gap, index: (index == 0) | (gap["end"] > gap["start"]))
-    return F.transform(open_gaps, lambda gap: F.substring(text, gap["start"] + 1, gap["end"] - gap["start"]))
+    return substrings(text, F.filter(gaps, lambda gap, index: (index == 0) | (gap["end"] > gap["start"])))

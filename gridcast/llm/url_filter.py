@@ -32,7 +32,7 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
 class Rule(NamedTuple):
-    """A verdict for a host and all its subdomains, on the urls whose path starts with `path`."""
+    """A verdict for a lower-case host and all its subdomains, on the urls whose path starts with `path`."""
 
     verdict: str
     host: str

@@ -5,8 +5,9 @@ import json
 
 from pyspark.sql import functions as F
 
-from gridcast.llm.chat_layouts import Layout, Messages, to_turns
+from gridcast.llm.chat_layouts import Layout, Messages, gather_turns, to_turns
 from gridcast.llm.chat_template import CONTROL_STRINGS, format_chats, read_turns, text_under_mask
+from gridcast.llm.tables import SCHEMAS
 from gridcast.sources.literals import literal_frame
 
 TURNS = "turns array<struct<role: string, text: string>>"
@@ -57,6 +58,13 @@ def test_a_new_layout_needs_only_a_declaration(spark):
     assert row.turns == [("user", "Hello")]
 
 
+def test_rows_of_turns_are_gathered_in_order(spark):
+    rows = [(1, None, "user", "last"), (1, 10, None, None), *[(1, 9, "user", "b")] * 2, (1, 9, "user", "a")]
+    frame = literal_frame(spark, rows, SCHEMAS["conversations"]).withColumn("turns", F.lit(0))
+    turns = [("user", "a"), ("user", "b"), ("user", "b"), ("", ""), ("user", "last")]
+    assert gather_turns(frame).collect() == [(1, turns)]
+
+
 def test_turns_and_loss_text_come_back_from_the_formatted_text(spark):
     parts = [*CONTROL_STRINGS, "\\", "<", "/s>", "<\\/s>", "\n", "\U0001f3c1", "$1", ""]
     texts = list(map("".join, itertools.product(parts, repeat=2)))
