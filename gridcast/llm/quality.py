@@ -5,7 +5,6 @@ bytes, while rulers and padding need fewer. Lists, menus and decorated text use
 which lowers their entropy. What is normal depends on the language and script, so each has its own band.
 """
 
-import math
 import re
 from array import array
 from collections import Counter
