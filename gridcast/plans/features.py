@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridcast.models.examples import feature_array
 from gridcast.operators.encoding import CODES_SCHEMA, NO_CODE, apply_codes, fit_codes
 from gridcast.operators.joins import narrow_to
-from gridcast.operators.sizing import gather, reads_little
+from gridcast.operators.sizing import gather, reads_little, spread
 from gridcast.plans.entries import (
     ENTRY,
     clean_entries,
@@ -111,7 +111,8 @@ class StoredFeatures(NamedTuple):
     def of(cls, tables: RacingTables) -> StoredFeatures:
         """Join the tables once. The codes are fitted on the stored outcome, not by a second set of joins."""
         unencoded = [name.replace("_nat_code", "_nationality") for name in _COLUMNS]
-        return cls.of_clean(materialize(enriched_entries(tables).where(is_clean()).select(*unencoded)))
+        entries = enriched_entries(tables).where(is_clean()).select(*unencoded)
+        return cls.of_clean(materialize(spread(entries)))
 
     @classmethod
     def of_clean(cls, entries: DataFrame) -> StoredFeatures:
