@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.models import recipes
+from gridcast.operators.joins import batch_filter
 from gridcast.plans.corrections import latest_corrections
 from gridcast.plans.deliveries import DeliveryStore
 from gridcast.plans.entries import ENTRY
@@ -43,7 +44,7 @@ class PredictionStore:
     def apply(self, corrected_results: DataFrame) -> None:
         """Insert, update or delete the predictions of just these results, in one repeatable load."""
         features = F.struct(*FEATURES)
-        original = self._original.read().join(corrected_results, "result_id", "left_semi")
+        original = self._original.read_part(batch_filter(corrected_results, ["result_id"]))
         old = original.select("result_id", F.struct(features.alias("features"), "winner", SCORE).alias("old"))
         new = self._model.classifier.score(self._model_rows(corrected_results), SCORE)
         same_features = F.col("old.features") == features
