@@ -10,9 +10,8 @@ stays the same as the corpus grows. All the bits of an entry lie in one 64-bit w
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -96,15 +95,17 @@ class CountFilter:
         return words, bounds
 
 
-def _build_shard(tallies: pa.Table) -> pa.Table:
-    keys, places = np.unique(unpack(tallies["keys"], np.uint64), return_inverse=True)
-    levels = np.frexp(np.bincount(places, unpack(tallies["counts"], np.uint32)))[1]
+def _build_shard(tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every task sends a count for a frequent key, so the parcels are added up as they arrive."""
+    keys, counts = np.empty(0, dtype=np.uint64), np.empty(0)
+    for batch in tallies:
+        keys, places = np.unique(np.append(keys, unpack(batch["keys"], np.uint64)), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, unpack(batch["counts"], np.uint32)))
+    levels = np.frexp(counts)[1]
     words = np.zeros(levels.sum() * BITS_PER_ENTRY // 64 + 1, dtype=np.uint64)
-    for level in count(1):
-        keys, levels = keys[levels >= level], levels[levels >= level]
-        if not len(keys):
-            return pa.table({"shard": tallies["shard"][:1], "size": [len(words)], "words": [words.tobytes()]})
-        np.bitwise_or.at(words, *_entry(keys, level, len(words)))
+    for level in range(1, levels.max() + 1):
+        np.bitwise_or.at(words, *_entry(keys[levels >= level], level, len(words)))
+    yield pa.record_batch({"shard": batch["shard"][:1], "size": [len(words)], "words": [words.tobytes()]})
 
 
 def _shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:

@@ -48,7 +48,6 @@ class UnigramModel:
         Only the rest is shuffled to meet its counts, so the hot keys never are.
         """
         short = self.counts.where(F.octet_length("token") <= _LONGEST_FREQUENT_TOKEN)
-        # No more tokens than that can have this count, and a filter needs no global sort.
         frequent = short.where(F.col("count") >= self._least_frequent_count(short, frequent_tokens))
         rare_token = F.when(F.isnull("count"), F.col("token"))
         parts = (
