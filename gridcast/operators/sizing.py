@@ -20,7 +20,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def reads_little(rows: DataFrame) -> bool:
     """Whether all that the frame reads is within `spark.sql.autoBroadcastJoinThreshold`.
 
-    Spark would hand that much to every task anyway, so operators can skip the stages that spread hot groups.
+    Spark would hand that much to every task anyway, so operators can skip stages that only spread the load.
     Switching automatic broadcasts off switches these shortcuts off too.
     """
     return source_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -72,11 +72,11 @@ def _expired_runs(runs: DataFrame, predictions: DataFrame, retention: timedelta)
 def _clear_out(store: RunStore, name: str, expired: DataFrame) -> None:
     """Move the expired rows of one table. A table that is clean and compact already is not written again."""
     table, archive = store.table(name), archive_of(store).table(name)
-    rows = table.read()
+    parts, rows = table.parts(), table.read()
     archived = lookup(archive.read(), expired, RUN, "left_semi")
     leaving = materialize(lookup(rows, expired, RUN, "left_semi").exceptAll(archived))
     if not leaving.isEmpty():
         archive.append(leaving)
     kept = lookup(rows, expired, RUN, "left_anti").distinct()
-    if len(table.parts()) > 1 or kept.count() < rows.count():
-        table.replace(kept)
+    if len(parts) > 1 or kept.count() < rows.count():
+        table.replace(parts, kept)

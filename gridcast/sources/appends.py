@@ -49,7 +49,8 @@ class AppendTable:
         """Add rows, which become visible all at once. Several writers may do so at the same time."""
         staged, stem = self._stage(rows), self._live_stem()
         bucket = self._newest_bucket(stem)
-        bucket += len(list_names(self.spark, _folder(f"{stem}.parquet", self._place(bucket)))) >= self.fan_out
+        if len(list_names(self.spark, _folder(f"{stem}.parquet", self._place(bucket)))) >= self.fan_out:
+            bucket += 1
         move_folder(self.spark, staged, f"{_folder(f'{stem}.parquet', self._place(bucket))}/{uuid4().hex}")
         if self._newest_bucket(stem) > bucket + 1 or self._live_stem() != stem:
             raise RuntimeError(f"Other writers overtook an append to {self.stem}, which readers may not see")
@@ -58,13 +59,16 @@ class AppendTable:
             if bucket >= 2 and (bucket - 1) % self.fan_out ** (_DEPTH - depth) == 0:
                 self._roll_up(stem, self._place(bucket - 2)[:depth])
 
-    def replace(self, rows: DataFrame) -> None:
-        """Start a new generation of the table from the rows, in as few files as suit the present size.
+    def replace(self, parts: Sequence[str], rows: DataFrame) -> None:
+        """Start a new generation from rows that stand for the `parts`, in as few files as suit their size.
 
-        Nothing may append meanwhile. Earlier generations are never read again and may be expired.
+        If anything was appended since the parts were listed, the table stays as it is and a RuntimeError is
+        raised. Earlier generations are never read again and may be expired.
         """
         generation = f"{self.stem}.generations/{self._generation() + 1:0{_DIGITS}d}"
-        staged = self._stage(rows.repartition(_file_count(self.read())), "/rows.parquet/start")
+        staged = self._stage(rows.repartition(_file_count(self._scan(parts))), "/rows.parquet/start")
+        if self.parts() != list(parts):
+            raise RuntimeError(f"{self.stem} changed while it was being replaced")
         move_folder(self.spark, staged, generation)
 
     def _parts(self, stem: str, place: Sequence[int]) -> Iterator[str]:

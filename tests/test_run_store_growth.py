@@ -43,6 +43,15 @@ def test_an_append_that_fails_leaves_nothing(spark, tmp_path):
     assert_same_rows(table.read().collect(), [(0,), (1,)])
 
 
+def test_a_replacement_never_drops_a_later_append(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path / "numbers"), "id int")
+    parts, rows = table.parts(), table.read()
+    table.append(spark.range(1))
+    with pytest.raises(RuntimeError, match="changed"):
+        table.replace(parts, rows)
+    assert table.read().collect() == [(0,)]
+
+
 def test_maintenance_survives_an_interruption_and_a_second_pass_changes_nothing(spark, tmp_path):
     store, cited = RunStore(spark, str(tmp_path)), literal_frame(spark, [("cited",)] * 2, "run_id string")
     runs = [
