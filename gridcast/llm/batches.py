@@ -1,7 +1,7 @@
 """Running Python over Arrow batches of texts in bounded memory."""
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+_RESULTS_AT_ONCE = 256
+
 
 def computed_column(prepare: Callable[[], Callable], kind: str, *arguments: Column) -> Column:
     """A column of the type `kind`, from the function of the `arguments` that `prepare` returns.
 
     `prepare` runs once per task, which is the place to load a vocabulary. Values cross in Arrow batches,
-    and only one row of a batch exists as Python objects at a time.
+    but only one text and a few hundred results exist as Python objects at a time.
     """
     spark_type = DataType.fromDDL(kind)
     arrow_type = to_arrow_type(spark_type)
@@ -25,8 +27,9 @@ def computed_column(prepare: Callable[[], Callable], kind: str, *arguments: Colu
         function = None
         for batch in batches:
             function = function or prepare()
-            rows = zip(*batch.flatten(), strict=True)
-            yield pa.array([function(*(value.as_py() for value in row)) for row in rows], arrow_type)
+            results = (function(*(value.as_py() for value in row)) for row in zip(*batch.flatten()))
+            while ready := list(islice(results, _RESULTS_AT_ONCE)):
+                yield pa.array(ready, arrow_type)
 
     return compute(F.struct(*(value.alias(f"argument_{index}") for index, value in enumerate(arguments))))
 
