@@ -10,8 +10,9 @@ stays the same as the corpus grows. All the bits of an entry lie in one 64-bit w
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ BITS_SET_PER_ENTRY = 5
 PARCEL_SCHEMA = "shard bigint, keys binary, counts binary"
 
 _HIGHEST_LEVEL = 63
+_SHARDS_PER_BROADCAST = 32
 
 
 def scramble(keys: np.ndarray) -> np.ndarray:
@@ -54,19 +56,9 @@ def unpack(column: Iterable[pa.BinaryScalar], kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(value.as_buffer() for value in column), dtype=kind)
 
 
-def probe(keys: np.ndarray, words: np.ndarray, bounds: np.ndarray | None = None) -> np.ndarray:
-    """The level of each key, in the words of its own shard or in those of all shards with their `bounds`."""
-    bounds = np.array([0, len(words)]) if bounds is None else bounds
-    shard = _shard_of(keys, len(bounds) - 1)
-    starts, sizes = bounds[shard], np.diff(bounds)[shard]
-    levels, present = np.zeros(len(keys), dtype=np.uint8), np.flatnonzero(sizes)
-    for level in range(1, _HIGHEST_LEVEL + 1):
-        word, bits = _entry(keys[present], level, sizes[present])
-        present = present[words[starts[present] + word] & bits == bits]
-        if not len(present):
-            break
-        levels[present] = level
-    return levels
+def probe(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The level of each key in the words of its shard."""
+    return _probe_shards(keys, np.zeros(len(keys), dtype=int), words, np.array([0, len(words)]))
 
 
 @dataclass(frozen=True)
@@ -84,15 +76,28 @@ class CountFilter:
         shards = materialize(built)
         return cls(shards, shard_count, 8 * (shards.agg(F.sum("size")).first()[0] or 0))
 
-    def assemble(self) -> tuple[np.ndarray, np.ndarray]:
-        """Fetch the words and bounds of all shards for `probe`. Check `size_bytes` first."""
-        sizes = np.zeros(self.shard_count, dtype=np.int64)
-        for shard, size in self.shards.select("shard", "size").collect():
-            sizes[shard] = size
-        bounds, words = np.append(0, np.cumsum(sizes)), np.empty(sizes.sum(), dtype=np.uint64)
-        for shard, packed in self.shards.select("shard", "words").toLocalIterator():
-            words[bounds[shard] : bounds[shard + 1]] = np.frombuffer(packed, dtype=np.uint64)
-        return words, bounds
+    def broadcast(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that gives the levels of sorted keys in any task. Check `size_bytes` first.
+
+        The shards are fetched and sent on a few at a time, so this process never holds them all.
+        """
+        context, shard_count, parts = self.shards.sparkSession.sparkContext, self.shard_count, {}
+        in_order = self.shards.orderBy("shard").toLocalIterator()
+        for first, rows in groupby(in_order, lambda row: row.shard - row.shard % _SHARDS_PER_BROADCAST):
+            sizes, words = np.zeros(_SHARDS_PER_BROADCAST + 1, dtype=np.int64), bytearray()
+            for row in rows:
+                sizes[row.shard - first + 1] = row.size
+                words += row.words
+            parts[first] = context.broadcast((np.frombuffer(words, dtype=np.uint64), np.cumsum(sizes)))
+
+        def levels_of(keys: np.ndarray) -> np.ndarray:
+            shard, levels = _shard_of(keys, shard_count), np.zeros(len(keys), dtype=np.uint8)
+            for first, part in parts.items():
+                own = slice(*np.searchsorted(shard, [first, first + _SHARDS_PER_BROADCAST]))
+                levels[own] = _probe_shards(keys[own], shard[own] - first, *part.value)
+            return levels
+
+        return levels_of
 
 
 def _build_shard(tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,6 +113,19 @@ def _build_shard(tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"shard": batch["shard"][:1], "size": [len(words)], "words": [words.tobytes()]})
 
 
+def _probe_shards(keys: np.ndarray, shard: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Probe several shards whose words lie end to end, between the `bounds`."""
+    starts, sizes = bounds[shard], np.diff(bounds)[shard]
+    levels, present = np.zeros(len(keys), dtype=np.uint8), np.flatnonzero(sizes)
+    for level in range(1, _HIGHEST_LEVEL + 1):
+        word, bits = _entry(keys[present], level, sizes[present])
+        present = present[words[starts[present] + word] & bits == bits]
+        if not len(present):
+            break
+        levels[present] = level
+    return levels
+
+
 def _shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
     """Shards are ranges, so sorted keys are also sorted by shard."""
     return (keys >> 32).view(np.int64) * shard_count >> 32

@@ -118,11 +118,11 @@ class NgramModel:
         return joined.select("document.doc_id", "n_tokens", "n_known", "base_score", "score")
 
     def _score_in_place(self, texts: DataFrame, schema: StructType) -> DataFrame:
-        whole, smoothing = texts.sparkSession.sparkContext.broadcast(self.counts.assemble()), self.smoothing
+        levels_of, smoothing = self.counts.broadcast(), self.smoothing
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for portion in _text_portions(batches):
-                yield from _scored(portion, smoothing, lambda keys: probe(keys, *whole.value)).to_batches()
+                yield from _scored(portion, smoothing, levels_of).to_batches()
 
         return texts.mapInArrow(score, schema)
 

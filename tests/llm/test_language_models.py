@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from gridcast.llm import count_filter, jobs, ngram_model
-from gridcast.llm.count_filter import CountFilter, parcels, probe
+from gridcast.llm.count_filter import CountFilter, parcels
 from gridcast.llm.ngram_model import NgramModel
 from tests.llm.odd_documents import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
@@ -61,11 +61,12 @@ def test_the_filter_never_underrates_and_seldom_overrates(spark):
     random = np.random.default_rng(9)
     keys, absent = np.sort(random.integers(2**64, size=(2, 30_000), dtype=np.uint64))
     counts = np.minimum(random.zipf(1.5, len(keys)), 2**31).astype(np.uint32)
-    thrice = pa.Table.from_batches([parcels(7, keys, counts=counts)] * 3)
-    built = CountFilter.build(spark.createDataFrame(thrice), 7)
-    whole, levels = built.assemble(), np.array([(3 * int(count)).bit_length() for count in counts])
-    assert (probe(keys, *whole) >= levels).all() and (probe(keys, *whole) > levels).mean() < 0.02
-    assert (probe(absent, *whole) > 0).mean() < 0.02 and built.size_bytes == whole[0].nbytes
+    thrice = pa.Table.from_batches([parcels(70, keys, counts=counts)] * 3)
+    built = CountFilter.build(spark.createDataFrame(thrice), 70)
+    levels_of, levels = built.broadcast(), np.array([(3 * int(count)).bit_length() for count in counts])
+    assert (levels_of(keys) >= levels).all() and (levels_of(keys) > levels).mean() < 0.02
+    assert (levels_of(absent) > 0).mean() < 0.02
+    assert 8 * built.size_bytes == pytest.approx(10 * levels.sum(), rel=0.01)
 
 
 @pytest.mark.parametrize("order", [2, 3])
