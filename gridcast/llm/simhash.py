@@ -78,7 +78,9 @@ def drop_near_duplicates(
     members = _members(docs, document_key(), shingle_words, max_distance)
     first = F.min(F.struct(F.isnull("member.doc_id"), "member"))["member"]
     survivors = members.groupBy("root").agg(first.alias("member"))
-    rows = docs.select(document_key().alias("member"), F.struct("*").alias("row")).dropDuplicates(["member"])
+    # Unless both keys have the very same type, the join shuffles the texts a second time.
+    key = document_key().cast(survivors.schema["member"].dataType)
+    rows = docs.select(key.alias("member"), F.struct("*").alias("row")).dropDuplicates(["member"])
     return rows.join(survivors, "member", "left_semi").select("row.*")
 
 

@@ -11,7 +11,7 @@ from gridcast.llm.components import connected_components
 from gridcast.llm.simhash import drop_near_duplicates, group_near_duplicates, link_fingerprints
 from gridcast.sources.literals import literal_frame
 from tests.llm.odd_documents import ODD_ROWS, documents, prose
-from tests.support import assert_same_rows
+from tests.support import Outcome, assert_same_rows
 
 ROWS = [
     *ODD_ROWS,
@@ -86,10 +86,10 @@ def test_odd_rows(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark, as_if_large):
     docs = documents(spark, ROWS, "member", "row")
-    kept = drop_near_duplicates(docs)
-    assert kept.dtypes == docs.dtypes
+    kept = Outcome.of(drop_near_duplicates(docs))
+    assert kept.dtypes == docs.dtypes and kept.plan.partition("Initial Plan")[2].count("Exchange") == 3
     firsts = {row for row, (doc_id, _, least) in zip(ROWS, expected_groups(ROWS)) if doc_id == least}
-    assert_same_rows([row[:5] for row in kept.collect()], firsts)
+    assert_same_rows([row[:5] for row in kept.rows], firsts)
     assert 50 not in [row[0] for row in firsts]
 
 
