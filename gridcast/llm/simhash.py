@@ -25,6 +25,7 @@ from gridcast.llm.batches import computed_column, portions
 from gridcast.llm.columns import document_key, text_or_empty
 from gridcast.llm.components import connected_components
 from gridcast.operators.joins import lookup_aggregate
+from gridcast.operators.sizing import shuffle_partitions
 from gridcast.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -102,7 +103,9 @@ def link_fingerprints(
     # At most `max_distance` positions differ, so the first shared ones cannot lie further back than this.
     leading = combinations(range(max_distance + key_bytes), key_bytes)
     masks = F.lit([sum(0xFF << 8 * position for position in positions) for positions in leading])
-    postings = distinct.select("fingerprint", F.explode(masks.cast("array<bigint>")).alias("mask"))
+    # One file holds millions of fingerprints, whose postings are too many for the task that reads it.
+    spread = distinct.repartition(shuffle_partitions(distinct), "fingerprint")
+    postings = spread.select("fingerprint", F.explode(masks.cast("array<bigint>")).alias("mask"))
     tiles = _tiles(postings.withColumn("key", F.expr("fingerprint & mask")), block_size)
     search = partial(_search_tiles, key_bytes=key_bytes, max_distance=max_distance)
     return tiles.select("mask", "fingerprints").mapInArrow(search, "a bigint, b bigint")
