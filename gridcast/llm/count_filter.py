@@ -6,6 +6,9 @@ The method is that of Talbot and Osborne, "Smoothed Bloom Filter Language Models
 
 The filter is a table of shards, each for one range of keys and sized for what it holds, so its error rate
 stays the same as the corpus grows. All the bits of an entry lie in one 64-bit word, which one read fetches.
+
+A key's upper half picks its shard, and only its lower half, the tag, is sent there. Keys of a shard that
+share a tag share a count. Among half a million that befalls one in 8,000, far fewer than the filter overrates.
 """
 
 from __future__ import annotations
@@ -25,7 +28,8 @@ from gridcast.scratch import materialize
 BITS_PER_ENTRY = 10
 BITS_SET_PER_ENTRY = 5
 
-PARCEL_SCHEMA = "shard bigint, keys binary, counts binary"
+PARCEL_SCHEMA = "shard bigint, tags binary, counts binary"
+TAG = np.dtype(np.uint32)
 
 _HIGHEST_LEVEL = 63
 _SHARDS_PER_BROADCAST = 32
@@ -44,21 +48,21 @@ def expected_counts(levels: np.ndarray) -> np.ndarray:
 
 
 def parcels(shard_count: int, keys: np.ndarray, **others: np.ndarray) -> pa.RecordBatch:
-    """Pack sorted keys, and arrays that go with them, into one row of bytes per shard, to be shuffled."""
+    """Pack the tags of sorted keys, and arrays that go with them, into one row of bytes per shard."""
     shards, starts = np.unique(_shard_of(keys, shard_count), return_index=True)
-    columns = {"keys": keys, **others}
+    columns = {"tags": keys.astype(TAG), **others}
     packed = {name: [part.tobytes() for part in np.split(of, starts[1:])] for name, of in columns.items()}
     return pa.record_batch({"shard": shards, **packed})
 
 
-def unpack(column: Iterable[pa.BinaryScalar], kind: type) -> np.ndarray:
+def unpack(column: Iterable[pa.BinaryScalar], kind: np.dtype | type) -> np.ndarray:
     """The numbers of a column of parcels, in one array."""
     return np.frombuffer(b"".join(value.as_buffer() for value in column), dtype=kind)
 
 
-def probe(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The level of each key in the words of its shard."""
-    return _probe_shards(keys, np.zeros(len(keys), dtype=int), words, np.array([0, len(words)]))
+def probe(tags: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The level of each tag in the words of its shard."""
+    return _probe_shards(tags, np.zeros(len(tags), dtype=int), words, np.array([0, len(words)]))
 
 
 @dataclass(frozen=True)
@@ -94,7 +98,7 @@ class CountFilter:
             shard, levels = _shard_of(keys, shard_count), np.zeros(len(keys), dtype=np.uint8)
             for first, part in parts.items():
                 own = slice(*np.searchsorted(shard, [first, first + _SHARDS_PER_BROADCAST]))
-                levels[own] = _probe_shards(keys[own], shard[own] - first, *part.value)
+                levels[own] = _probe_shards(keys[own].astype(TAG), shard[own] - first, *part.value)
             return levels
 
         return levels_of
@@ -102,23 +106,23 @@ class CountFilter:
 
 def _build_shard(tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every task sends a count for a frequent key, so the parcels are added up as they arrive."""
-    keys, counts = np.empty(0, dtype=np.uint64), np.empty(0)
+    tags, counts = np.empty(0, dtype=TAG), np.empty(0)
     for batch in tallies:
-        keys, places = np.unique(np.append(keys, unpack(batch["keys"], np.uint64)), return_inverse=True)
+        tags, places = np.unique(np.append(tags, unpack(batch["tags"], TAG)), return_inverse=True)
         counts = np.bincount(places, np.append(counts, unpack(batch["counts"], np.uint32)))
     levels = np.frexp(counts)[1]
     words = np.zeros(levels.sum() * BITS_PER_ENTRY // 64 + 1, dtype=np.uint64)
     for level in range(1, levels.max() + 1):
-        np.bitwise_or.at(words, *_entry(keys[levels >= level], level, len(words)))
+        np.bitwise_or.at(words, *_entry(tags[levels >= level], level, len(words)))
     yield pa.record_batch({"shard": batch["shard"][:1], "size": [len(words)], "words": [words.tobytes()]})
 
 
-def _probe_shards(keys: np.ndarray, shard: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _probe_shards(tags: np.ndarray, shard: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Probe several shards whose words lie end to end, between the `bounds`."""
     starts, sizes = bounds[shard], np.diff(bounds)[shard]
-    levels, present = np.zeros(len(keys), dtype=np.uint8), np.flatnonzero(sizes)
+    levels, present = np.zeros(len(tags), dtype=np.uint8), np.flatnonzero(sizes)
     for level in range(1, _HIGHEST_LEVEL + 1):
-        word, bits = _entry(keys[present], level, sizes[present])
+        word, bits = _entry(tags[present], level, sizes[present])
         present = present[words[starts[present] + word] & bits == bits]
         if not len(present):
             break
@@ -131,9 +135,9 @@ def _shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
     return (keys >> 32).view(np.int64) * shard_count >> 32
 
 
-def _entry(keys: np.ndarray, level: int, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """In which word of its shard each key is entered for a level, and with which bits."""
-    hashes = scramble(keys ^ scramble(np.array([level], dtype=np.uint64)))
+def _entry(tags: np.ndarray, level: int, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """In which word of its shard each tag is entered for a level, and with which bits."""
+    hashes = scramble(tags.astype(np.uint64) | np.uint64(level << 32))
     bits = np.zeros_like(hashes)
     for index in range(BITS_SET_PER_ENTRY):
         bits |= np.uint64(1) << (hashes >> 6 * index & 63)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from gridcast.llm import count_filter
 from gridcast.llm.batches import portions
 from gridcast.llm.columns import document_key, text_or_empty
-from gridcast.llm.count_filter import CountFilter, expected_counts, parcels, probe, scramble, unpack
+from gridcast.llm.count_filter import TAG, CountFilter, expected_counts, parcels, probe, scramble, unpack
 from gridcast.llm.unigram_model import ADDED_COUNT, END, UnigramModel
 from gridcast.operators.joins import lookup_aggregate
 
@@ -135,8 +135,8 @@ class NgramModel:
             return pa.table(asked).append_column("asker", pa.repeat(bundle["bundle"][0], len(asked)))
 
         def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            levels = probe(unpack(asked["keys"], np.uint64), unpack(shard["words"], np.uint64))
-            ends = np.cumsum(pc.binary_length(asked["keys"]).to_numpy()) // 8
+            levels = probe(unpack(asked["tags"], TAG), unpack(shard["words"], np.uint64))
+            ends = np.cumsum(pc.binary_length(asked["tags"]).to_numpy()) // TAG.itemsize
             packed = pa.array([part.tobytes() for part in np.split(levels, ends)[:-1]], pa.binary())
             return asked.select(["asker", "shard"]).append_column("levels", packed)
 
@@ -146,7 +146,7 @@ class NgramModel:
         row_bytes = F.octet_length("text") + 64
         bundle_count = math.ceil((texts.agg(F.sum(row_bytes)).first()[0] or 1) / _TEXT_BYTES_AT_ONCE)
         bundles = texts.withColumn("bundle", F.pmod(F.xxhash64("document"), F.lit(bundle_count)))
-        questions = bundles.groupBy("bundle").applyInArrow(ask, "shard bigint, keys binary, asker bigint")
+        questions = bundles.groupBy("bundle").applyInArrow(ask, "shard bigint, tags binary, asker bigint")
         by_shard = questions.groupBy("shard").cogroup(self.counts.shards.groupBy("shard"))
         answers = by_shard.applyInArrow(answer, "asker bigint, shard bigint, levels binary")
         return bundles.groupBy("bundle").cogroup(answers.groupBy("asker")).applyInArrow(score, schema)

@@ -69,6 +69,15 @@ def test_the_filter_never_underrates_and_seldom_overrates(spark):
     assert 8 * built.size_bytes == pytest.approx(10 * levels.sum(), rel=0.01)
 
 
+def test_equal_tags_share_a_count_only_within_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(count_filter, "BITS_PER_ENTRY", 1_000)
+    keys = np.array([7, 7 + 2**32, 7 + 2**63], dtype=np.uint64)
+    packed = parcels(2, keys, counts=np.array([1, 3, 1], dtype=np.uint32))
+    assert [len(tags) for tags in packed["tags"].to_pylist()] == [8, 4]
+    levels_of = CountFilter.build(spark.createDataFrame(pa.table(packed)), 2).broadcast()
+    assert levels_of(keys).tolist() == [3, 3, 1]
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_odd_rows_score_alike_by_broadcast_and_by_shard(spark, monkeypatch, order):
     # A filter this roomy makes no errors, and the small sizes give many shards and bundles.
