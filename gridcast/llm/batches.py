@@ -5,6 +5,7 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -40,3 +41,9 @@ def portions(batch: pa.RecordBatch, costs: np.ndarray, limit: int) -> Iterator[p
     starts = np.flatnonzero(np.diff(portion, prepend=-1))
     for start, end in pairwise([*starts, len(batch)]):
         yield batch.slice(start, end - start)
+
+
+def text_portions(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into `portions` by the bytes of their `text`, which is never null."""
+    for batch in batches:
+        yield from portions(batch, pc.binary_length(batch["text"]).to_numpy(), most_bytes)

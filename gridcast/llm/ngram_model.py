@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridcast.llm import count_filter
-from gridcast.llm.batches import portions
+from gridcast.llm.batches import text_portions
 from gridcast.llm.columns import document_key, text_or_empty
 from gridcast.llm.count_filter import TAG, CountFilter, expected_counts, parcels, probe, scramble, unpack
 from gridcast.llm.unigram_model import ADDED_COUNT, END, UnigramModel
@@ -93,7 +93,7 @@ class NgramModel:
         shard_count = 1 + order * unigrams.tokens // _NGRAMS_PER_SHARD
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for texts in _text_portions(batches):
+            for texts in text_portions(batches, _TEXT_BYTES_AT_ONCE):
                 ngrams = Ngrams(texts["text"], order)
                 yield parcels(shard_count, ngrams.keys, counts=ngrams.counts())
 
@@ -121,7 +121,7 @@ class NgramModel:
         levels_of, smoothing = self.counts.broadcast(), self.smoothing
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for portion in _text_portions(batches):
+            for portion in text_portions(batches, _TEXT_BYTES_AT_ONCE):
                 yield from _scored(portion, smoothing, levels_of).to_batches()
 
         return texts.mapInArrow(score, schema)
@@ -156,11 +156,6 @@ def _keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("document"), text_or_empty().cast("binary").alias("text"))
 
 
-def _text_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from portions(batch, pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE)
-
-
 def _scored(
     texts: pa.RecordBatch | pa.Table, smoothing: Smoothing, levels_of: Callable[[np.ndarray], np.ndarray]
 ) -> pa.Table:

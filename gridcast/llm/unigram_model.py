@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gridcast.llm.columns import WORD, ascii_lower, document_key, text_or_empty
+from gridcast.llm.batches import text_portions
+from gridcast.llm.columns import document_key, text_or_empty
 from gridcast.scratch import materialize
 
 # The token after the last word; no word can be empty.
@@ -16,6 +24,8 @@ ADDED_COUNT = 0.1
 FREQUENT_TOKENS = 100_000
 
 _LONGEST_FREQUENT_TOKEN = 32
+_TEXT_BYTES_AT_ONCE = 4 * 1024**2
+_PART_FIELDS = "token string, tokens bigint, ends bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -32,7 +42,8 @@ class UnigramModel:
     @classmethod
     def train(cls, docs: DataFrame) -> UnigramModel:
         """Count the tokens of every row, repeats included."""
-        counts = materialize(docs.select(_each_token()).groupBy("token").count())
+        tallies = docs.select(text_or_empty().alias("text")).mapInArrow(_tally, "token string, count bigint")
+        counts = materialize(tallies.groupBy("token").agg(F.sum("count").alias("count")))
         tokens, vocabulary = counts.agg(F.sum("count"), F.count("*")).first()
         return cls(counts, tokens or 0, vocabulary)
 
@@ -50,18 +61,11 @@ class UnigramModel:
         short = self.counts.where(F.octet_length("token") <= _LONGEST_FREQUENT_TOKEN)
         frequent = short.where(F.col("count") >= self._least_frequent_count(short, frequent_tokens))
         rare_token = F.when(F.isnull("count"), F.col("token"))
-        parts = (
-            docs.select(document_key().alias("document"), "text")
-            .select("document.*", _each_token())
-            .join(F.broadcast(frequent), "token", "left")
-            .groupBy("doc_id", "text_hash", rare_token.alias("rare_token"))
-            .agg(
-                F.count("*").alias("tokens"),
-                F.count_if(F.col("token") == END).alias("ends"),
-                F.sum(self._log_probability()).alias("score"),
-            )
-        )
-        parts = materialize(parts.withColumnRenamed("rare_token", "token"))
+        scores = frequent.select("token", self._log_probability().alias("score")).toArrow()
+        sum_up = partial(_sum_up, frequent=docs.sparkSession.sparkContext.broadcast(scores))
+        texts = docs.select(document_key().alias("document"), text_or_empty().alias("text"))
+        schema = StructType([texts.schema["document"], *StructType.fromDDL(_PART_FIELDS)])
+        parts = materialize(texts.mapInArrow(sum_up, schema).select("document.*", *schema.names[1:]))
         settled = parts.where("token IS NULL").withColumn("known", F.col("tokens"))
         looked_up = parts.where("token IS NOT NULL").join(self.counts, "token", "left")
         looked_up = looked_up.withColumns(
@@ -95,6 +99,37 @@ class UnigramModel:
         return least
 
 
-def _each_token() -> Column:
-    words = F.regexp_extract_all(ascii_lower(text_or_empty()), F.lit(WORD), 0)
-    return F.explode(F.concat(words, F.array(F.lit(END)))).alias("token")
+def _tokens(texts: pa.Array) -> pa.Table:
+    """Every `token` of the texts, beside the `row` of its text."""
+    words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    found = pa.table({"row": pc.list_parent_indices(words), "token": words.flatten()})
+    ends = pa.table([np.arange(len(texts)), [END] * len(texts)], schema=found.schema)
+    return pa.concat_tables([found.filter(pc.not_equal(found["token"], "")), ends])
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in text_portions(batches, _TEXT_BYTES_AT_ONCE):
+        yield pa.record_batch(pc.value_counts(_tokens(texts["text"])["token"]).flatten(), ["token", "count"])
+
+
+def _sum_up(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
+    """For each text, one scored part with a null `token` for all its frequent tokens, and one per other."""
+    for texts in text_portions(batches, _TEXT_BYTES_AT_ONCE):
+        row, token = _tokens(texts["text"]).columns
+        place = pc.index_in(token, frequent.value["token"].combine_chunks())
+        occurrences = {
+            "row": row,
+            "token": pc.if_else(pc.is_null(place), token, None),
+            "ends": pc.equal(token, END).cast(pa.int64()),
+            "score": frequent.value["score"].combine_chunks().take(place),
+        }
+        by_part = pa.table(occurrences).group_by(["row", "token"], use_threads=False)
+        sums = by_part.aggregate([([], "count_all"), ("ends", "sum"), ("score", "sum")])
+        parts = {
+            "document": texts["document"].take(sums["row"]),
+            "token": sums["token"],
+            "tokens": sums["count_all"],
+            "ends": sums["ends_sum"],
+            "score": sums["score_sum"],
+        }
+        yield from pa.table(parts).to_batches()
