@@ -44,6 +44,10 @@ def portions(batch: pa.RecordBatch, costs: np.ndarray, limit: int) -> Iterator[p
 
 
 def text_portions(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into `portions` by the bytes of their `text`, which is never null."""
+    """Cut batches into `portions` by the bytes of their `text`, which is never null.
+
+    Workers are reused, and NumPy cannot use what Arrow's allocator has kept, so that is handed back.
+    """
     for batch in batches:
         yield from portions(batch, pc.binary_length(batch["text"]).to_numpy(), most_bytes)
+        pa.default_memory_pool().release_unused()

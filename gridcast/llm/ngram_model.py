@@ -27,6 +27,7 @@ MOST_BROADCAST_BYTES = 256 * 1024**2
 
 _NGRAMS_PER_SHARD = 500_000
 _TEXT_BYTES_AT_ONCE = 4 * 1024**2
+_TEXT_BYTES_BESIDE_FILTER = 1024**2
 
 
 class Smoothing(NamedTuple):
@@ -121,7 +122,7 @@ class NgramModel:
         levels_of, smoothing = self.counts.broadcast(), self.smoothing
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for portion in text_portions(batches, _TEXT_BYTES_AT_ONCE):
+            for portion in text_portions(batches, _TEXT_BYTES_BESIDE_FILTER):
                 yield from _scored(portion, smoothing, levels_of).to_batches()
 
         return texts.mapInArrow(score, schema)

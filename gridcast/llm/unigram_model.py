@@ -24,7 +24,7 @@ ADDED_COUNT = 0.1
 FREQUENT_TOKENS = 100_000
 
 _LONGEST_FREQUENT_TOKEN = 32
-_TEXT_BYTES_AT_ONCE = 4 * 1024**2
+_TEXT_BYTES_AT_ONCE = 2 * 1024**2
 _PART_FIELDS = "token string, tokens bigint, ends bigint, score double"
 
 
